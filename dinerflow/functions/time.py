@@ -32,7 +32,7 @@ def filedate_int(d: str | Column) -> Column:
 
 def date_of_filedate(c: str | Column) -> Column:
     """The date of a yyyyMMdd integer; NULL when it is not a valid calendar date."""
-    return F.try_to_date(col_of(c).cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(col_of(c).cast("string"), "yyyyMMdd")
 
 
 def literal_utc(at: str | datetime) -> Column:
