@@ -7,8 +7,7 @@ most one candidate per key to the shuffle, whatever the key's size.
 
 A sort key is a struct whose natural ascending order equals the wanted order.  Each part
 is (column, descending?, nulls_last?); descending numbers are negated and descending text
-is encoded as an array of negated code points with a terminator, whose array order is the
-reverse of the text order.
+is encoded so that its ascending order is the text's descending byte order.
 """
 
 from __future__ import annotations
@@ -21,13 +20,11 @@ from pyspark.sql import types as T
 
 
 def _descending_text(c: Column) -> Column:
-    # Code point of every character, negated, then a terminator (1) greater than any
-    # negated code point: "ab" sorts before "a", so ascending order of the array is
-    # descending order of the text.
-    chars = F.split(c, "")
-    codes = F.transform(chars, lambda ch: -F.ascii(ch))
-    codes = F.when(c == "", F.array().cast("array<int>")).otherwise(codes)
-    return F.concat(codes, F.array(F.lit(1)))
+    # The UTF-8 bytes as hex digits, each digit complemented (0<->F), then a terminator
+    # 'G' above every hex digit.  Ascending order of the result is descending byte order
+    # of the text: "ab" -> "9E9DG" sorts after "abc" -> "9E9D9CG", and "" -> "G" last.
+    hexed = F.hex(F.encode(c, "UTF-8"))
+    return F.concat(F.translate(hexed, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
 
 
 def sort_part(c: Column, dtype: T.DataType, descending: bool = False, nulls_last: bool = True) -> list[Column]:
