@@ -466,15 +466,21 @@ def label_drop_reasons(raw: DataFrame, countries: DataFrame) -> DataFrame:
 def listing_quarantine_split(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Rows per (date, drop reason); NULL reason counts the rows the summary can use.
 
-    With `quarantine_path`, the dropped rows are also written there with their reason,
-    as Parquet partitioned by date, before the counts are returned.
+    The dropped rows are first written with their reason to the quarantine (Parquet
+    partitioned by date; a fresh folder under the shared folder unless a path is given),
+    and the counts are read back from it, so the report and the quarantine always agree.
     """
+    from dinerflow.plans.tables import new_work_dir
+
     raw = _raw(spark, tables_dir).select(*RAW_NAMES)
     labelled = label_drop_reasons(raw, _countries(spark, tables_dir))
-    if quarantine_path is not None:
-        (labelled.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").partitionBy("filedate").parquet(quarantine_path))
-    return labelled.groupBy("filedate", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    path = quarantine_path or new_work_dir(spark, "listing-quarantine")
+    (labelled.where(F.col("reason").isNotNull()).hint("rebalance", "filedate")
+     .write.mode("overwrite").partitionBy("filedate").parquet(path))
+    dropped = spark.read.parquet(path).groupBy("filedate", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    usable = labelled.where(F.col("reason").isNull()).groupBy("filedate", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return usable.unionByName(dropped.select("filedate", "reason", "rows"))
 
 
 LISTING_QUARANTINE_SPLIT_SQL = """
