@@ -60,3 +60,31 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Raw-table rows from the dated extracts under `path`; files without a date load nothing."""
     df = read_csv(spark, path)
     return df.withColumn("filedate", extract_filedate()).where(F.col("filedate").isNotNull()).select(*RAW_NAMES)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines (file_name, line_no from 1, line) of the text files under `path`.
+
+    Each file is read whole, which suits dimension files only: a file is one task.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    body = F.regexp_replace("value", r"\r?\n$", "")
+    return files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", skip_header: int = 1,
+                   skip_footer: int = 1) -> DataFrame:
+    """Unquoted delimited text with header and footer lines skipped in every file.
+
+    Spark's CSV reader cannot skip footers, so each file is read whole as numbered lines
+    (one task per file: meant for dimension files) and each kept line is parsed with the
+    schema.  Fields that do not parse become NULL.
+    """
+    from dinerflow.sources.countryfile import body_lines
+
+    body = body_lines(read_text_lines(spark, path), skip_header, skip_footer)
+    parsed = F.from_csv(F.col("line"), schema.simpleString().removeprefix("struct<").removesuffix(">").replace(
+        ":", " "), {"sep": sep, "mode": "PERMISSIVE"})
+    return body.select(parsed.alias("r")).select("r.*")
