@@ -141,8 +141,10 @@ def fit_text_model(features: DataFrame, seed: int = 7) -> PipelineModel:
 
 
 def predicted_text(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Score rows with the fitted tree; the label indexer is only for training, so rows whose
+    current text is unseen or NULL are scored too, never dropped."""
     labels = model.stages[0].labels
-    scored = model.transform(rows)
+    scored = PipelineModel(stages=model.stages[1:]).transform(rows)
     return IndexToString(inputCol="prediction", outputCol="predicted_text", labels=labels).transform(scored)
 
 
