@@ -11,11 +11,14 @@ BROADCAST_MAX_ROWS = 100_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows.  Reads at most max_rows + 1 rows."""
+    """True when `df` has at most `max_rows` rows.  Reads at most max_rows + 1 rows.
+
+    The bound is on rows, so it is meant for narrow sides: dimension tables and key lists.
+    """
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def enrich(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
+def enrich(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
            max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Equi-join a fact table with a dimension.
 

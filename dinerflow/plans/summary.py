@@ -134,3 +134,43 @@ SELECT keyword, count(h.cuisines) AS rows, count(CASE WHEN h.n = 1 THEN 1 END) A
 FROM k LEFT JOIN h ON contains(h.cuisines, k.keyword)
 GROUP BY keyword
 """
+
+
+def summary_load_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot date, the rows left after each step of the summary rule: raw rows, rows
+    with cuisines, rows that joined a country (one per matching name), and summary rows
+    after the exact dedup.  Reconciles a load from the raw table to the summary.
+
+    The first three counts come from one pass over the joined rows (a country-less row
+    joins as NULL through a left join, so it is still counted as raw); the summary count
+    comes from the deduplicated rows.  Both are per-date aggregates, joined on the date.
+    """
+    from dinerflow.operators.joins import enrich
+    from dinerflow.operators.summary import summary_rows
+
+    raw = read_table(spark, tables_dir, "raw_listings")
+    countries = read_table(spark, tables_dir, "country_dim")
+    codes = countries.select(F.col("country_code").alias("_code")).where(F.col("_code").isNotNull())
+    names = codes.groupBy("_code").agg(F.count(F.lit(1)).alias("_names"))
+    stepped = enrich(raw.select("filedate", "cuisines", "country_code"), names,
+                     on=raw.country_code == names._code, how="left")
+    has_cuisines = F.col("cuisines").isNotNull()
+    steps = stepped.groupBy("filedate").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(has_cuisines, 1)).alias("with_cuisines"),
+        F.coalesce(F.sum(F.when(has_cuisines, F.col("_names"))), F.lit(0)).cast("bigint").alias("joined_rows"))
+    summary = summary_rows(raw, countries).dropDuplicates().groupBy(
+        F.col("p_filedate").alias("filedate")).agg(F.count(F.lit(1)).alias("summary_rows"))
+    return steps.join(summary, "filedate", "left").select(
+        "filedate", "raw_rows", "with_cuisines", "joined_rows",
+        F.coalesce("summary_rows", F.lit(0)).alias("summary_rows"))
+
+
+SUMMARY_LOAD_FUNNEL_SQL = f"""
+WITH s AS (SELECT p_filedate AS filedate, count(*) AS summary_rows FROM ({LISTING_SUMMARY_SQL}) GROUP BY 1),
+j AS (SELECT r.filedate, count(*) AS joined_rows FROM raw_listings r JOIN country_dim d USING (country_code)
+      WHERE r.cuisines IS NOT NULL GROUP BY 1),
+r AS (SELECT filedate, count(*) AS raw_rows, count(cuisines) AS with_cuisines FROM raw_listings GROUP BY 1)
+SELECT filedate, raw_rows, with_cuisines, coalesce(joined_rows, 0) AS joined_rows, coalesce(summary_rows, 0) AS summary_rows
+FROM r LEFT JOIN j USING (filedate) LEFT JOIN s USING (filedate)
+"""

@@ -9,6 +9,7 @@ CASES = [
     (S.rating_colour_distribution, S.RATING_COLOUR_DISTRIBUTION_SQL),
     (S.cuisine_mix_by_city, S.CUISINE_MIX_BY_CITY_SQL),
     (S.cuisine_keyword_hits, S.CUISINE_KEYWORD_HITS_SQL),
+    (S.summary_load_funnel, S.SUMMARY_LOAD_FUNNEL_SQL),
 ]
 
 
