@@ -42,7 +42,11 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     path = table_path(folder, name)
     df = spark.read.parquet(path)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores and _bytes(spark, path) >= SPREAD_MIN_BYTES:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            narrow = df.rdd.getNumPartitions() < cores and _bytes(spark, path) >= SPREAD_MIN_BYTES
+        except Exception:  # a session without a local SparkContext (Spark Connect) reads as is
+            return df
+        if narrow:
             df = df.repartition(cores)
     return df
