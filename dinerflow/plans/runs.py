@@ -4,7 +4,6 @@ retention, landing-folder checks and reconciliation of logs against the run-log
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dinerflow.operators import runlog as R
 from dinerflow.sources.statuslog import PARSED_STATUS_LINES_SQL, parse_status_lines
