@@ -129,3 +129,35 @@ def test_partition_overwrite_keeps_other_dates_and_is_idempotent(spark):
         TB.overwrite_partitions(rows([(20, 2), (21, 2), (40, 4)]), f"{db}.raw", ("filedate",))
     got = sorted((r.restaurant_id, r.filedate) for r in spark.table(f"{db}.raw").collect())
     assert got == [(1, 1), (3, 3), (20, 2), (21, 2), (40, 4)]
+
+
+@pytest.mark.parametrize("fmt", ["orc", "parquet"])
+def test_staged_publish_appends_or_replaces_whole_dates(spark, fmt):
+    from dinerflow.operators.summary import summarize
+
+    w = TB.new_work_dir(spark, f"test-publish-{fmt}")
+    db = TB.create_database(spark, f"s_{w.rsplit('-', 1)[1]}", f"{w}/db")
+    countries = spark.createDataFrame([(1, "Norland"), (2, "Farvik")], "country_code int, country string")
+
+    def raw(rows):
+        return spark.createDataFrame(
+            [(rid, cc, "Goan", "4.1", "Very Good", fd) for rid, cc, fd in rows],
+            "restaurant_id bigint, country_code int, cuisines string, aggregate_rating string, rating_text string, "
+            "filedate int").select(*[F.col(c) if c in ("restaurant_id", "country_code", "cuisines", "aggregate_rating",
+                                                      "rating_text", "filedate")
+                                     else F.lit(None).cast(RAW_SCHEMA[c].dataType).alias(c) for c in RAW_NAMES])
+
+    stage, target = f"{db}.stage", f"{db}.summary"
+    TB.ensure_summary_table(spark, target, fmt=fmt)
+    first = summarize(raw([(1, 1, 1), (2, 2, 1), (3, 1, 2)]), countries, at="2024-01-01 00:00:00", user="u")
+    for _ in range(2):
+        TB.write_stage(first, stage, fmt=fmt)
+        TB.publish_append(spark, stage, target)
+    assert spark.table(target).count() == 6
+    # Date 1 is redelivered without its Farvik row: the whole date is replaced, date 2 is kept.
+    second = summarize(raw([(1, 1, 1)]), countries, at="2024-01-02 00:00:00", user="u")
+    TB.write_stage(second, stage, fmt=fmt)
+    TB.publish_replace_dates(spark, stage, target)
+    got = sorted((r.restaurant_id, r.p_filedate, r.p_country_name, r.create_datetime.day)
+                 for r in spark.table(target).collect())
+    assert got == [(1, 1, "Norland", 2), (3, 2, "Norland", 1), (3, 2, "Norland", 1)]
