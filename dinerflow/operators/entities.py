@@ -43,11 +43,12 @@ def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         offered = edges.join(key_labels, "key").groupBy("id").agg(F.min("kl").alias("kl"))
+        better = F.coalesce(F.col("kl") < F.col("label"), F.lit(False))
         nxt = (labels.join(offered, "id", "left")
-               .select("id", F.least("label", F.coalesce("kl", F.col("label"))).alias("label"))).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.limit(1).count() == 0:
+               .select("id", F.when(better, F.col("kl")).otherwise(F.col("label")).alias("label"),
+                       better.alias("changed"))).checkpoint()
+        labels = nxt.select("id", "label")
+        if nxt.where("changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(

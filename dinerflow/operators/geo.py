@@ -1,9 +1,10 @@
 """Spatial clustering of restaurant locations per country (k-means, Lloyd's algorithm).
 
 All countries are clustered at once.  Centers are k rows per country, a table bounded by
-k times the number of countries, so it is broadcast; each round assigns every point to
-its nearest center of its own country (k distance evaluations per point) and averages
-the points of each cluster with one aggregation.  Distances are equirectangular: the
+k times the number of countries; each country's centers travel as one array, broadcast
+after a size check, so assigning a point to its nearest center (k distance evaluations)
+is a narrow map with no shuffle.  Each round then averages the points of each cluster
+with one aggregation, combined map-side into k rows per country and task.  Distances are equirectangular: the
 longitude difference is scaled by the cosine of the latitude, which is accurate for the
 city-sized spreads that delivery zones have.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dinerflow.functions.text import to_number_or_null
+from dinerflow.operators.joins import fits_broadcast
 
 
 def locations(rows: DataFrame) -> DataFrame:
@@ -34,8 +36,9 @@ def initial_centers(points: DataFrame, k: int, seed: int) -> DataFrame:
     """
     distinct = points.select("country_code", "lat", "lon").distinct()
     w = Window.partitionBy("country_code").orderBy(F.xxhash64(F.lit(seed), "lat", "lon"), "lat", "lon")
-    picked = distinct.withColumn("cluster", F.row_number().over(w) - 1).where(F.col("cluster") < k)
-    return picked.select("country_code", "cluster", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
+    picked = distinct.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+    return picked.select("country_code", (F.col("rn") - 1).alias("cluster"), F.col("lat").alias("c_lat"),
+                         F.col("lon").alias("c_lon"))
 
 
 def _sq_dist(lat, lon, c_lat, c_lon):
@@ -46,11 +49,14 @@ def _sq_dist(lat, lon, c_lat, c_lon):
 
 def assign(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Each point with its nearest center's cluster (ties: the lower cluster number)."""
-    j = points.join(F.broadcast(centers), "country_code")
-    d = _sq_dist(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"))
-    best = j.groupBy("country_code", "restaurant_id", "lat", "lon").agg(
-        F.min_by("cluster", F.struct(d, F.col("cluster"))).alias("cluster"))
-    return best
+    per_country = centers.groupBy("country_code").agg(
+        F.collect_list(F.struct("cluster", "c_lat", "c_lon")).alias("cs"))
+    side = F.broadcast(per_country) if fits_broadcast(per_country) else per_country
+    j = points.join(side, "country_code")
+    nearest = F.array_min(F.transform(
+        "cs", lambda c: F.struct(_sq_dist(F.col("lat"), F.col("lon"), c["c_lat"], c["c_lon"]).alias("d"),
+                                 c["cluster"].alias("cluster"))))
+    return j.select("country_code", "restaurant_id", "lat", "lon", nearest["cluster"].alias("cluster"))
 
 
 def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 50, tolerance: float = 1e-7,
