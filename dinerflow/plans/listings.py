@@ -467,7 +467,8 @@ def listing_quarantine_split(spark: SparkSession, tables_dir: str, quarantine_pa
     """Rows per (date, drop reason); NULL reason counts the rows the summary can use.
 
     The dropped rows are first written with their reason to the quarantine (Parquet
-    partitioned by date; a fresh folder under the shared folder unless a path is given),
+    partitioned by date; a fresh folder under the shared folder unless a path is given,
+    which must not exist yet),
     and the counts are read back from it, so the report and the quarantine always agree.
     """
     from dinerflow.plans.tables import new_work_dir
@@ -476,7 +477,7 @@ def listing_quarantine_split(spark: SparkSession, tables_dir: str, quarantine_pa
     labelled = label_drop_reasons(raw, _countries(spark, tables_dir))
     path = quarantine_path or new_work_dir(spark, "listing-quarantine")
     (labelled.where(F.col("reason").isNotNull()).hint("rebalance", "filedate")
-     .write.mode("overwrite").partitionBy("filedate").parquet(path))
+     .write.mode("errorifexists").partitionBy("filedate").parquet(path))
     dropped = spark.read.parquet(path).groupBy("filedate", "reason").agg(F.count(F.lit(1)).alias("rows"))
     usable = labelled.where(F.col("reason").isNull()).groupBy("filedate", "reason").agg(
         F.count(F.lit(1)).alias("rows"))
