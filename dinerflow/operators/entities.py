@@ -5,9 +5,9 @@ The graph is bipartite: an id links to each of its name and address keys.  No pa
 ids is ever generated, so a name shared by a million ids costs a million edges, not a
 trillion pairs.  Labels propagate by alternating two aggregations: every key takes the
 smallest label of its ids, every id the smallest label of its keys.  Both are min
-aggregates, combined map-side, and the joins between edges and labels are keyed on the
-edge side's key with one label row per key, which adaptive execution splits when a key
-is hot.  The loop runs until no label changes; each round's labels are checkpointed to
+aggregates, combined map-side.  The join that hands key labels back to ids has one label
+row per key; keys with very many edges take their labels by broadcast instead, so a hot
+key never lands on one task.  The loop runs until no label changes; each round's labels are checkpointed to
 the shared folder, so the plan stays short and a lost executor recomputes one round.
 """
 
@@ -36,13 +36,32 @@ def link_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ids, edges
 
 
-def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per id, the smallest id of its component (`component_id`) and the component's size."""
+def connected_components(ids: DataFrame, edges: DataFrame, hot_key_edges: int = 100_000) -> DataFrame:
+    """Per id, the smallest id of its component (`component_id`) and the component's size.
+
+    Keys with more than `hot_key_edges` edges (a name shared by a chain's many listings)
+    are found once.  There are at most |edges| / hot_key_edges of them, so their label
+    rows are broadcast and their edges are joined where they lie, never shuffled onto one
+    task; all other keys use an ordinary shuffle join.
+    """
+    from dinerflow.operators.joins import fits_broadcast
+
     edges = edges.checkpoint()
+    hot = (edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_key_edges)
+           .select("key", F.lit(True).alias("hot")))
+    hot = F.broadcast(hot) if fits_broadcast(hot) else hot
+    tagged = edges.join(hot, "key", "left").select("id", "key", F.coalesce("hot", F.lit(False)).alias("hot"))
+    tagged = tagged.checkpoint()
+    cold_edges = tagged.where(~F.col("hot")).select("id", "key")
+    hot_edges = tagged.where(F.col("hot")).select("id", "key")
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
     while True:
-        key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_labels, "key").groupBy("id").agg(F.min("kl").alias("kl"))
+        key_labels = tagged.join(labels, "id").groupBy("key", "hot").agg(F.min("label").alias("kl"))
+        hot_labels = key_labels.where(F.col("hot")).select("key", "kl")
+        cold_labels = key_labels.where(~F.col("hot")).select("key", "kl")
+        hot_side = F.broadcast(hot_labels) if fits_broadcast(hot_labels) else hot_labels
+        offered = (cold_edges.join(cold_labels, "key").unionByName(hot_edges.join(hot_side, "key"))
+                   .groupBy("id").agg(F.min("kl").alias("kl")))
         better = F.coalesce(F.col("kl") < F.col("label"), F.lit(False))
         nxt = (labels.join(offered, "id", "left")
                .select("id", F.when(better, F.col("kl")).otherwise(F.col("label")).alias("label"),

@@ -110,3 +110,13 @@ def test_rating_text_classifier_is_accurate_on_held_out_rows(spark, sf001):
     rows = out.collect()
     assert len(rows) == n[0][0]
     assert {r.predicted_text for r in rows} <= {"Poor", "Average", "Good", "Very Good", "Excellent", "Not rated"}
+
+
+def test_hot_key_path_gives_the_same_components(spark, odd):
+    from dinerflow.operators.entities import connected_components, link_edges
+
+    ids, edges = link_edges(read_table(spark, odd, "raw_listings"))
+    normal = {tuple(r) for r in connected_components(ids, edges).collect()}
+    every_key_hot = {tuple(r) for r in connected_components(ids, edges, hot_key_edges=0).collect()}
+    some_keys_hot = {tuple(r) for r in connected_components(ids, edges, hot_key_edges=1).collect()}
+    assert normal == every_key_hot == some_keys_hot
