@@ -40,28 +40,33 @@ def connected_components(ids: DataFrame, edges: DataFrame, hot_key_edges: int =
     """Per id, the smallest id of its component (`component_id`) and the component's size.
 
     Keys with more than `hot_key_edges` edges (a name shared by a chain's many listings)
-    are found once.  There are at most |edges| / hot_key_edges of them, so their label
-    rows are broadcast and their edges are joined where they lie, never shuffled onto one
-    task; all other keys use an ordinary shuffle join.
+    are counted once.  There are at most |edges| / hot_key_edges of them; when that count
+    fits a broadcast, their label rows are broadcast every round and their edges are
+    joined where they lie, never shuffled onto one task.  All other keys use an ordinary
+    shuffle join; with no hot key the loop is just that.
     """
-    from dinerflow.operators.joins import fits_broadcast
+    from dinerflow.operators.joins import BROADCAST_MAX_ROWS
 
     edges = edges.checkpoint()
-    hot = (edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_key_edges)
-           .select("key", F.lit(True).alias("hot")))
-    hot = F.broadcast(hot) if fits_broadcast(hot) else hot
-    tagged = edges.join(hot, "key", "left").select("id", "key", F.coalesce("hot", F.lit(False)).alias("hot"))
-    tagged = tagged.checkpoint()
-    cold_edges = tagged.where(~F.col("hot")).select("id", "key")
-    hot_edges = tagged.where(F.col("hot")).select("id", "key")
+    hot_keys = (edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_key_edges)
+                .select("key"))
+    n_hot = hot_keys.count()
+    split = 0 < n_hot <= BROADCAST_MAX_ROWS
+    if split:
+        tagged = edges.join(F.broadcast(hot_keys.withColumn("hot", F.lit(True))), "key", "left").select(
+            "id", "key", F.coalesce("hot", F.lit(False)).alias("hot")).checkpoint()
+        cold_edges = tagged.where(~F.col("hot")).select("id", "key")
+        hot_edges = tagged.where(F.col("hot")).select("id", "key")
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
     while True:
-        key_labels = tagged.join(labels, "id").groupBy("key", "hot").agg(F.min("label").alias("kl"))
-        hot_labels = key_labels.where(F.col("hot")).select("key", "kl")
-        cold_labels = key_labels.where(~F.col("hot")).select("key", "kl")
-        hot_side = F.broadcast(hot_labels) if fits_broadcast(hot_labels) else hot_labels
-        offered = (cold_edges.join(cold_labels, "key").unionByName(hot_edges.join(hot_side, "key"))
-                   .groupBy("id").agg(F.min("kl").alias("kl")))
+        key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
+        if split:
+            hot_labels = key_labels.join(F.broadcast(hot_keys), "key")
+            offered = cold_edges.join(key_labels, "key").unionByName(
+                hot_edges.join(F.broadcast(hot_labels), "key"))
+        else:
+            offered = edges.join(key_labels, "key")
+        offered = offered.groupBy("id").agg(F.min("kl").alias("kl"))
         better = F.coalesce(F.col("kl") < F.col("label"), F.lit(False))
         nxt = (labels.join(offered, "id", "left")
                .select("id", F.when(better, F.col("kl")).otherwise(F.col("label")).alias("label"),
