@@ -35,6 +35,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def durable(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The rows of `df` as written to the shared folder: later steps read them there, also
+    after the loss of an executor, and the plan that made them is cut off."""
+    shared_dir(spark)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/dinerflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -12,41 +12,17 @@ TABLE_NAMES = [
     "status_lines",
     "run_log",
     "landing_files",
+    "rated_listings",
 ]
 
-# A table at least this large whose files give fewer read splits than the session has
-# cores is spread across the cores before the work starts.
-SPREAD_MIN_BYTES = 1 << 20
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(p).getLength()
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` stored as `<folder>/<name>.parquet`.
 
     Parquet keeps the scan columnar: filters and projections of the callers reach the
-    reader as pushed filters and a pruned read schema.  A table written as one large row
-    group reads as a single split, which would leave every map-side stage over it one
-    task wide; such a table (and only such a table: a table read by many splits is left
-    alone) is spread round-robin over the session's cores first.
+    reader as pushed filters and a pruned read schema.
     """
-    path = table_path(folder, name)
-    df = spark.read.parquet(path)
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            narrow = df.rdd.getNumPartitions() < cores and _bytes(spark, path) >= SPREAD_MIN_BYTES
-        except Exception:  # a session without a local SparkContext (Spark Connect) reads as is
-            return df
-        if narrow:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(folder, name))
