@@ -1,14 +1,8 @@
 """Entity linking: restaurant ids that share a normalized name or address in the same
 country belong to one entity, transitively (connected components).
 
-The graph is bipartite: an id links to each of its name and address keys.  No pair of
-ids is ever generated, so a name shared by a million ids costs a million edges, not a
-trillion pairs.  Labels propagate by alternating two aggregations: every key takes the
-smallest label of its ids, every id the smallest label of its keys.  Both are min
-aggregates, combined map-side.  The join that hands key labels back to ids has one label
-row per key; keys with very many edges take their labels by broadcast instead, so a hot
-key never lands on one task.  The loop runs until no label changes; each round's labels are checkpointed to
-the shared folder, so the plan stays short and a lost executor recomputes one round.
+An id hangs on the smallest id of each of its keys, so a name shared by a million ids
+costs a million links, never pairs of ids.
 """
 
 from __future__ import annotations
@@ -17,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerflow.functions.text import normalize_text
+from dinerflow.operators.components import connected_components
 
 
 def link_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,44 +31,11 @@ def link_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ids, edges
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, hot_key_edges: int = 100_000) -> DataFrame:
-    """Per id, the smallest id of its component (`component_id`) and the component's size.
-
-    Keys with more than `hot_key_edges` edges (a name shared by a chain's many listings)
-    are counted once.  There are at most |edges| / hot_key_edges of them; when that count
-    fits a broadcast, their label rows are broadcast every round and their edges are
-    joined where they lie, never shuffled onto one task.  All other keys use an ordinary
-    shuffle join; with no hot key the loop is just that.
-    """
-    from dinerflow.operators.joins import BROADCAST_MAX_ROWS
-
-    edges = edges.checkpoint()
-    hot_keys = (edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_key_edges)
-                .select("key"))
-    n_hot = hot_keys.count()
-    split = 0 < n_hot <= BROADCAST_MAX_ROWS
-    if split:
-        tagged = edges.join(F.broadcast(hot_keys.withColumn("hot", F.lit(True))), "key", "left").select(
-            "id", "key", F.coalesce("hot", F.lit(False)).alias("hot")).checkpoint()
-        cold_edges = tagged.where(~F.col("hot")).select("id", "key")
-        hot_edges = tagged.where(F.col("hot")).select("id", "key")
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    while True:
-        key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        if split:
-            hot_labels = key_labels.join(F.broadcast(hot_keys), "key")
-            offered = cold_edges.join(key_labels, "key").unionByName(
-                hot_edges.join(F.broadcast(hot_labels), "key"))
-        else:
-            offered = edges.join(key_labels, "key")
-        offered = offered.groupBy("id").agg(F.min("kl").alias("kl"))
-        better = F.coalesce(F.col("kl") < F.col("label"), F.lit(False))
-        nxt = (labels.join(offered, "id", "left")
-               .select("id", F.when(better, F.col("kl")).otherwise(F.col("label")).alias("label"),
-                       better.alias("changed"))).checkpoint()
-        labels = nxt.select("id", "label")
-        if nxt.where("changed").limit(1).count() == 0:
-            break
+def linked_entities(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per id, the smallest id of its component (`component_id`) and the component's size."""
+    first = edges.groupBy("key").agg(F.min("id").alias("b"))
+    groups = connected_components(edges.join(first, "key").select(F.col("id").alias("a"), "b"))
+    labels = ids.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("restaurant_id"), F.col("label").alias("component_id"), "size")

@@ -59,13 +59,12 @@ def assign(points: DataFrame, centers: DataFrame) -> DataFrame:
     return j.select("country_code", "restaurant_id", "lat", "lon", nearest["cluster"].alias("cluster"))
 
 
-def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 50, tolerance: float = 1e-7,
-           seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(centers, assignment) after Lloyd rounds, stopping when no center moves more than
-    `tolerance` degrees squared (or after max_rounds, the usual k-means safeguard)."""
+def kmeans(points: DataFrame, k: int = 8, tolerance: float = 1e-7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(centers, assignment) after Lloyd rounds, which end when no center moves more than
+    `tolerance` degrees squared."""
     points = points.checkpoint()
     centers = initial_centers(points, k, seed).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         assigned = assign(points, centers)
         moved = assigned.groupBy("country_code", "cluster").agg(
             F.avg("lat").alias("n_lat"), F.avg("lon").alias("n_lon"))
@@ -77,8 +76,7 @@ def kmeans(points: DataFrame, k: int = 8, max_rounds: int = 50, tolerance: float
             F.max(_sq_dist(F.col("c_lat"), F.col("c_lon"), F.col("o_lat"), F.col("o_lon")))).first()[0]
         centers = nxt
         if shift is None or shift <= tolerance:
-            break
-    return centers, assign(points, centers)
+            return centers, assign(points, centers)
 
 
 def cluster_summary(centers: DataFrame, assignment: DataFrame) -> DataFrame:

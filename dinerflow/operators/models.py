@@ -10,7 +10,6 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAs
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dinerflow.functions.classify import expected_rating_text
 from dinerflow.functions.text import nonneg_int_or_null, to_number_or_null
@@ -18,35 +17,12 @@ from dinerflow.functions.text import nonneg_int_or_null, to_number_or_null
 WS = r"(?U)\s"
 RATED_MIN, RATED_MAX = 1.8, 5.0
 NUMERIC_FEATURES = ["cost", "price", "has_table_booking", "has_online_delivery", "is_delivering_now",
-                    "switch_to_order_menu", "log_votes", "country_idx", "prior"]
-
-
-def prior_ratings(raw: DataFrame) -> DataFrame:
-    """Per restaurant, the mean rated value (1.8..5) of its dates before its newest date.
-
-    Rows are first reduced to one per (restaurant, date), so the window that looks back
-    over a restaurant's dates holds at most one row per snapshot day.
-    """
-    r = to_number_or_null("aggregate_rating")
-    daily = (raw.where(F.col("restaurant_id").isNotNull())
-             .groupBy("restaurant_id", "filedate")
-             .agg(F.avg(F.when(r.between(RATED_MIN, RATED_MAX), r)).alias("day_r")))
-    w = Window.partitionBy("restaurant_id").orderBy("filedate")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    hist = daily.select("restaurant_id", "filedate", F.avg("day_r").over(earlier).alias("prior"),
-                        F.max("filedate").over(Window.partitionBy("restaurant_id")).alias("newest"))
-    return hist.where(F.col("filedate") == F.col("newest")).select("restaurant_id", "prior")
-
-
-def restaurant_features(rows: DataFrame, priors: DataFrame | None = None) -> DataFrame:
-    """Model inputs of listing rows: numeric attributes, the restaurant's earlier mean
-    rating (-1 when it has none), and a bag of categorical tokens (country, city,
-    currency and each trimmed, lower-cased cuisine)."""
-    if priors is not None:
-        rows = rows.join(priors, "restaurant_id", "left")
-    else:
-        rows = rows.withColumn("prior", F.lit(None).cast("double"))
-    rows = rows.withColumn("prior", F.coalesce(F.col("prior"), F.lit(-1.0)))
+                    "switch_to_order_menu", "log_votes", "country_idx"]
+
+
+def restaurant_features(rows: DataFrame) -> DataFrame:
+    """Model inputs of listing rows: numeric attributes and a bag of categorical tokens
+    (country, city, currency and each trimmed, lower-cased cuisine)."""
     cuisines = F.transform(F.split(F.coalesce("cuisines", F.lit("")), ","),
                            lambda t: F.concat(F.lit("cuisine="), F.lower(F.regexp_replace(t, rf"^{WS}+|{WS}+$", ""))))
     tokens = F.concat(
@@ -136,8 +112,16 @@ def text_pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[label, assembled, tree])
 
 
+def rating_hidden(features: DataFrame) -> DataFrame:
+    """The same rows as if their rating were missing."""
+    return features.withColumn("r_or_missing", F.lit(-1.0))
+
+
 def fit_text_model(features: DataFrame, seed: int = 7) -> PipelineModel:
-    return text_pipeline(seed).fit(consistent_text(features))
+    """Train on the consistent rows, once with and once without their rating, so that rows
+    without a rating are judged by their other attributes."""
+    labelled = consistent_text(features)
+    return text_pipeline(seed).fit(labelled.unionByName(rating_hidden(labelled)))
 
 
 def predicted_text(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -148,8 +132,11 @@ def predicted_text(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return IndexToString(inputCol="prediction", outputCol="predicted_text", labels=labels).transform(scored)
 
 
-def text_holdout_accuracy(features: DataFrame, seed: int = 7, test_share: float = 0.2) -> float:
-    train, test = consistent_text(features).randomSplit([1 - test_share, test_share], seed=seed)
-    model = text_pipeline(seed).fit(train)
-    scored = predicted_text(model, test)
-    return float(scored.agg(F.avg((F.col("predicted_text") == F.col("rating_text")).cast("double"))).first()[0])
+def text_holdout_accuracy(features: DataFrame, seed: int = 7, test_share: float = 0.2) -> tuple[float, float]:
+    """Share of held-out consistent rows that get their text: with and without their rating."""
+    test = F.pmod(F.xxhash64("restaurant_id", F.lit(seed)), F.lit(1000)) < test_share * 1000
+    labelled = consistent_text(features)
+    model = fit_text_model(labelled.where(~test), seed)
+    right = F.avg((F.col("predicted_text") == F.col("rating_text")).cast("double"))
+    return tuple(float(predicted_text(model, rows).agg(right).first()[0])
+                 for rows in (labelled.where(test), rating_hidden(labelled.where(test))))

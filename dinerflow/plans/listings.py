@@ -70,8 +70,13 @@ FROM d
 
 def sampled_listing_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                           seed: int = 20190609) -> DataFrame:
-    """A reproducible Bernoulli sample: each raw row is kept with probability `fraction`."""
-    return _raw(spark, tables_dir).select(*RAW_NAMES).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible Bernoulli sample: each raw row is kept with probability `fraction`.
+
+    A row is kept by a hash of the seed and its place in its file, so the same seed gives
+    the same rows on any number of cores.
+    """
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index").bitwiseAND(F.lit(2**52 - 1))
+    return _raw(spark, tables_dir).where(draw < F.lit(int(fraction * 2**52))).select(*RAW_NAMES)
 
 
 def top_listed_restaurants(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinerflow.operators import geo
 from dinerflow.operators import models as M
-from dinerflow.operators.entities import connected_components, link_edges
+from dinerflow.operators.entities import link_edges, linked_entities
 from dinerflow.operators.history import latest_snapshot
 from dinerflow.plans.tables import shared_dir
 from dinerflow.tables import read_table
@@ -20,7 +20,7 @@ def restaurant_link_components(spark: SparkSession, tables_dir: str) -> DataFram
     """Entities of restaurant ids linked by a shared normalized name or address per country."""
     shared_dir(spark)
     ids, edges = link_edges(_raw(spark, tables_dir))
-    return connected_components(ids, edges)
+    return linked_entities(ids, edges)
 
 
 def geo_kmeans_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
@@ -34,10 +34,9 @@ def geo_kmeans_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed:
 
 def unrated_rating_estimate(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """A rating estimate in [1.8, 5.0] for every restaurant whose current rating is 0 or
-    not a number, from a model trained on rated restaurants' attributes and their
-    earlier ratings (when a restaurant has any)."""
-    raw = _raw(spark, tables_dir)
-    features = M.restaurant_features(latest_snapshot(raw), M.prior_ratings(raw))
+    not a number, from a model trained on the attributes of all rated restaurants."""
+    listings = _raw(spark, tables_dir).unionByName(read_table(spark, tables_dir, "rated_listings"))
+    features = M.restaurant_features(latest_snapshot(listings))
     model = M.fit_rating_model(features, seed)
     scored = M.clipped_estimate(model.transform(M.unrated(features)))
     return scored.select("restaurant_id", "estimate")

@@ -132,39 +132,44 @@ def _sql_literal(v: str | None) -> str:
 
 
 def partitions_of(spark: SparkSession, table: str, col: str, values: list) -> list[dict[str, str]]:
-    """The full partition specs of `table` whose `col` is one of `values` (catalog metadata)."""
-    wanted = {str(v) for v in values}
+    """The full partition specs of `table` whose `col` is one of `values`."""
     specs = []
-    for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = {}
-        for part in name.split("/"):
-            k, v = part.split("=", 1)
-            spec[k] = _unescape_partition_value(v)
-        if spec.get(col) in wanted:
-            specs.append(spec)
+    for value in values:
+        for (name,) in spark.sql(f"SHOW PARTITIONS {table} PARTITION (`{col}` = {_sql_literal(str(value))})").collect():
+            parts = (part.split("=", 1) for part in name.split("/"))
+            specs.append({k: _unescape_partition_value(v) for k, v in parts})
     return specs
 
 
-def drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str]]) -> None:
-    if not specs:
-        return
-    parts = ", ".join(
-        "PARTITION (" + ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + ")" for spec in specs)
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
+def clear_partitions(spark: SparkSession, table: str, specs: list[dict[str, str]]) -> None:
+    """Empty partitions and remove them from the catalog.  Dropping alone would leave an
+    external table's files behind."""
+    for spec in specs:
+        values = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items())
+        columns = [f for f in spark.table(table).schema.fields if f.name not in spec]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in columns)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({values}) SELECT {nothing} WHERE false")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({values})")
 
 
-def publish_replace_dates(spark: SparkSession, stage: str, target: str, date_col: str = "p_filedate") -> None:
-    """Publish the staging rows so every date they carry is replaced whole (all countries of
-    that date), and every other date is kept.
+def publish_replace_dates(spark: SparkSession, stage: str, target: str, dates: list | None = None) -> None:
+    """Publish the staging rows so that the dates they carry are replaced whole and every
+    other date is kept.  `dates` names further dates that were built: one that gave no rows
+    ends up empty.
 
-    The staged dates are a short list (one per snapshot day); every partition of those
-    dates is dropped, whatever its country, and the staged rows are appended.  Staging is
-    written before anything is dropped, so a failure leaves the published dates either
-    intact or repairable by a rerun.
+    The new rows are written first, over the partitions that they belong to; only then do
+    the partitions go that the dates no longer have.  If the write fails, the old rows of
+    all dates stay readable; a rerun completes either step.
     """
-    dates = [r[0] for r in spark.table(stage).select(date_col).distinct().collect()]
-    drop_partitions(spark, target, partitions_of(spark, target, date_col, dates))
-    publish_append(spark, stage, target)
+    rows = conform(spark.table(stage), spark.table(target).schema)
+    date, *others = SUMMARY_PARTITIONS
+    carried = {tuple(str(v) for v in r) for r in rows.select(*SUMMARY_PARTITIONS).distinct().collect()}
+    built = sorted({r[0] for r in carried} | {str(d) for d in dates or []})
+    if carried:
+        overwrite_partitions(rows, target, tuple(SUMMARY_PARTITIONS))
+    text = lambda v: "None" if v == "__HIVE_DEFAULT_PARTITION__" else v
+    clear_partitions(spark, target, [spec for spec in partitions_of(spark, target, date, built)
+                                     if tuple(text(spec[c]) for c in (date, *others)) not in carried])
     spark.catalog.refreshTable(target)
 
 

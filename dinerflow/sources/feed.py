@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dinerflow.operators.runlog import base_name, ordinal_filedate
 from dinerflow.schemas import FEED_FIRST_DATE, FEED_PATHS, FEED_SCHEMA, LISTING_COLUMNS, RAW_NAMES
@@ -19,13 +20,21 @@ def read_feed(spark: SparkSession, path: str, schema=FEED_SCHEMA, multiline: boo
     """Feed records from JSON Lines files under `path` (searched recursively), with a declared
     schema, so no inference pass runs and only the declared fields are parsed.
 
-    Adds `file_path`, the full path of the file each record came from.
+    Adds `file_path`, the full path of the file each record came from, and `malformed`, the
+    text of a line that is no whole record (its other columns are NULL).
     """
+    schema = T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
     df = (spark.read.schema(schema).option("multiLine", multiline).option("recursiveFileLookup", "true")
-          .option("mode", "PERMISSIVE").json(path))
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed").json(path))
     return df.withColumn("file_path", F.col("_metadata.file_path"))
 
 
+def malformed_lines(records: DataFrame) -> DataFrame:
+    """(file_path, malformed) of the lines that could not be read."""
+    # A scan for the malformed text alone would parse nothing; the array keeps it parsing.
+    return records.where(F.col("malformed").isNotNull() & (F.size("restaurants") >= -1)).select("file_path", "malformed")
+
+
 def explode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of `restaurants` with its 0-based position `pos` and element `e`."""
     return records.select(*keep, F.posexplode("restaurants").alias("pos", "e"))

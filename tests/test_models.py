@@ -80,8 +80,8 @@ def test_kmeans_assigns_every_point_to_its_nearest_center(spark, sf001):
 
 
 def test_rating_estimate_beats_country_mean_on_held_out_restaurants(spark, sf001):
-    raw = read_table(spark, sf001, "raw_listings")
-    features = M.restaurant_features(latest_snapshot(raw), M.prior_ratings(raw))
+    listings = read_table(spark, sf001, "raw_listings").unionByName(read_table(spark, sf001, "rated_listings"))
+    features = M.restaurant_features(latest_snapshot(listings))
     mae_model, mae_base = M.rating_holdout_mae(features, seed=7)
     assert mae_model <= 0.95 * mae_base, (mae_model, mae_base)
 
@@ -90,8 +90,10 @@ def test_rating_estimates_cover_unrated_restaurants_in_range(spark, sf001):
     got = P.unrated_rating_estimate(spark, sf001).collect()
     from dinerflow.plans.history import RESTAURANT_LATEST_SNAPSHOT_SQL
 
+    both = RESTAURANT_LATEST_SNAPSHOT_SQL.replace(
+        "raw_listings", "(SELECT * FROM raw_listings UNION ALL BY NAME SELECT * FROM rated_listings)")
     _, unrated = duckdb_rows(sf001, f"""
-        SELECT count(*) FROM ({RESTAURANT_LATEST_SNAPSHOT_SQL})
+        SELECT count(*) FROM ({both})
         WHERE coalesce(TRY_CAST(aggregate_rating AS DOUBLE), 0) = 0""")
     assert len(got) == unrated[0][0] == len({r.restaurant_id for r in got})
     assert all(1.8 <= r.estimate <= 5.0 for r in got)
@@ -99,7 +101,9 @@ def test_rating_estimates_cover_unrated_restaurants_in_range(spark, sf001):
 
 def test_rating_text_classifier_is_accurate_on_held_out_rows(spark, sf001):
     features = M.text_features(read_table(spark, sf001, "raw_listings"))
-    assert M.text_holdout_accuracy(features, seed=7) >= 0.95
+    with_rating, without_rating = M.text_holdout_accuracy(features, seed=7)
+    assert with_rating >= 0.95
+    assert without_rating > 0.2  # six texts; the other attributes say little about them
     out = P.rating_text_classifier(spark, sf001)
     _, n = duckdb_rows(sf001, """
         WITH x AS (SELECT rating_text, TRY_CAST(aggregate_rating AS DOUBLE) AS r FROM raw_listings),
@@ -109,14 +113,16 @@ def test_rating_text_classifier_is_accurate_on_held_out_rows(spark, sf001):
         SELECT count(*) FROM e WHERE rating_text IS NULL OR t IS NULL OR rating_text <> t""")
     rows = out.collect()
     assert len(rows) == n[0][0]
+    assert len({r.predicted_text for r in rows if r.aggregate_rating is None}) >= 1
     assert {r.predicted_text for r in rows} <= {"Poor", "Average", "Good", "Very Good", "Excellent", "Not rated"}
 
 
-def test_hot_key_path_gives_the_same_components(spark, odd):
-    from dinerflow.operators.entities import connected_components, link_edges
+def test_a_long_chain_of_links_is_one_component_after_few_rounds(spark, monkeypatch):
+    from dinerflow.operators import components
 
-    ids, edges = link_edges(read_table(spark, odd, "raw_listings"))
-    normal = {tuple(r) for r in connected_components(ids, edges).collect()}
-    every_key_hot = {tuple(r) for r in connected_components(ids, edges, hot_key_edges=0).collect()}
-    some_keys_hot = {tuple(r) for r in connected_components(ids, edges, hot_key_edges=1).collect()}
-    assert normal == every_key_hot == some_keys_hot
+    written = []
+    monkeypatch.setattr(components, "durable", lambda _, df: written.append(1) or df.checkpoint())
+    chain = spark.range(999).selectExpr("id AS a", "id + 1 AS b")
+    got = components.connected_components(chain).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+    assert len(written) <= 25
