@@ -138,8 +138,8 @@ def good_count(weighed: DataFrame, labels: DataFrame) -> int:
     # Errors of a cut below each place; the middle one of the best.
     errors = np.cumsum(good) - good + bad.sum() - (np.cumsum(bad) - bad)
     best = np.flatnonzero(errors == errors.min())
-    cut = int(best[len(best) // 2]) - 100
-    return weighed.where(F.col("log_weight") >= (cut - 0.5 if cut > -100 else float("-inf"))).count()
+    cut = best[len(best) // 2] - 100.5 if best[0] > 0 else float("-inf")
+    return weighed.where(F.col("log_weight") >= F.lit(float(cut))).count()
 
 
 def quality_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
