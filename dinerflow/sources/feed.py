@@ -32,7 +32,7 @@ def read_feed(spark: SparkSession, path: str, schema=FEED_SCHEMA, multiline: boo
 def malformed_lines(records: DataFrame) -> DataFrame:
     """(file_path, malformed) of the lines that could not be read."""
     # A scan for the malformed text alone would parse nothing; the array keeps it parsing.
-    return records.where(F.col("malformed").isNotNull() & (F.size("restaurants") >= -1)).select("file_path", "malformed")
+    return records.where(F.col("malformed").isNotNull() & (F.coalesce(F.size("restaurants"), F.lit(0)) >= 0)).select("file_path", "malformed")
 
 
 def explode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
