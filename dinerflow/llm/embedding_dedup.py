@@ -121,7 +121,7 @@ def _links_in_block(quantiser, least: float, radius: float):
             row, column = np.nonzero(near)
             qi, vi = searching["node"].to_numpy()[row], coded["node"].to_numpy()[column]
             good = qi != vi
-            good[good] = cosines(q[row[good]], v[column[good]]) >= least
+            good[good] = cosines(q, row[good], v, column[good]) >= least
             row, column, qi, vi = row[good], column[good], qi[good], vi[good]
             counts = np.bincount(row, coded["copies"].to_numpy()[column], len(q)).astype(np.int64)
             linked = counts > 0

@@ -98,7 +98,7 @@ def _nearest_in_block(k: int):
             near = unit_rows(q) @ unit_rows(v).T
             last = np.partition(near, -k, axis=1)[:, -k] if len(v) > k else near.min(1)
             row, column = np.nonzero(near >= last[:, None] - 1e-9)
-            score = cosines(q[row], v[column])
+            score = cosines(q, row, v, column)
             ids = vectors["node"].to_numpy()[column]
             order = np.lexsort((ids, -score, row))
             row, column, score = row[order], column[order], score[order]

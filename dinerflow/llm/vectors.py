@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SAMPLE = 20_000  # vectors that clusters and codebooks are learned from, at most
 BLOCK = 2_000  # vectors of a list that one task compares at a time
+PAIRS = 50_000  # pairs whose vectors are held at a time
 
 
 def usable(vector: str) -> Column:
@@ -23,12 +24,14 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The cosine of each row of a with the same row of b, in double precision.
+def cosines(a: np.ndarray, row: np.ndarray, b: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The cosines of the pairs a[row], b[column], in double precision.
 
-    Equal rows give equal results wherever they stand, so ties stay ties.
+    Equal vectors give equal results wherever they stand, so ties stay ties.
     """
-    return np.clip((unit_rows(a) * unit_rows(b)).sum(1), -1, 1)
+    a, b = unit_rows(a), unit_rows(b)
+    parts = [(a[row[k:k + PAIRS]] * b[column[k:k + PAIRS]]).sum(1) for k in range(0, len(row), PAIRS)]
+    return np.clip(np.concatenate([np.zeros(0), *parts]), -1, 1)
 
 
 def sample_vectors(vectors: DataFrame, column: str = "vector", most: int = SAMPLE) -> np.ndarray:
