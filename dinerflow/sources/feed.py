@@ -16,6 +16,15 @@ from dinerflow.operators.runlog import base_name, ordinal_filedate
 from dinerflow.schemas import FEED_FIRST_DATE, FEED_PATHS, FEED_SCHEMA, LISTING_COLUMNS, RAW_NAMES
 
 
+# Reader options that keep the text of a line that is no whole record.
+KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+
+
+def with_malformed(schema: T.StructType) -> T.StructType:
+    """The schema with the column that takes the text of unreadable lines."""
+    return T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
+
+
 def read_feed(spark: SparkSession, path: str, schema=FEED_SCHEMA, multiline: bool = False) -> DataFrame:
     """Feed records from JSON Lines files under `path` (searched recursively), with a declared
     schema, so no inference pass runs and only the declared fields are parsed.
@@ -23,16 +32,16 @@ def read_feed(spark: SparkSession, path: str, schema=FEED_SCHEMA, multiline: boo
     Adds `file_path`, the full path of the file each record came from, and `malformed`, the
     text of a line that is no whole record (its other columns are NULL).
     """
-    schema = T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
-    df = (spark.read.schema(schema).option("multiLine", multiline).option("recursiveFileLookup", "true")
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed").json(path))
+    df = (spark.read.schema(with_malformed(schema)).option("multiLine", multiline)
+          .option("recursiveFileLookup", "true").options(**KEEP_MALFORMED).json(path))
     return df.withColumn("file_path", F.col("_metadata.file_path"))
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:
     """(file_path, malformed) of the lines that could not be read."""
     # A scan for the malformed text alone would parse nothing; the array keeps it parsing.
-    return records.where(F.col("malformed").isNotNull() & (F.coalesce(F.size("restaurants"), F.lit(0)) >= 0)).select("file_path", "malformed")
+    parsed = F.coalesce(F.size("restaurants"), F.lit(0)) >= -1
+    return records.where(F.col("malformed").isNotNull() & parsed).select("file_path", "malformed")
 
 
 def explode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
