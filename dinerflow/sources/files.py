@@ -2,8 +2,8 @@
 
 The dialect keeps text exact through a round trip: fields are quoted with '"' and quotes
 doubled, NULL is written as \\N so it stays distinct from '' (written as ""), padding is
-kept, and embedded newlines are read with multi-line parsing.  A field holding exactly
-\\N would read back as NULL; listing data does not use that value.
+kept, and embedded newlines are read with multi-line parsing.  Text that starts with a
+backslash is written with a second one before it, so it never looks like NULL.
 """
 
 from __future__ import annotations
@@ -29,10 +29,17 @@ CSV_OPTIONS = {
 EXTRACT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LISTING_COLUMNS])
 
 
+def _map_text(df: DataFrame, pattern: str, replacement: str, other: tuple[str, ...] = ()) -> DataFrame:
+    """`df` with a replacement in its text columns, except `other` ones."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in other]
+    return df.withColumns({c: F.regexp_replace(c, pattern, replacement) for c in text})
+
+
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("filedate",), mode: str = "error") -> None:
     """Comma CSV with a header, one folder per partition value; by default fails if `path`
     exists, so a rerun never mixes two extracts of the same day."""
-    df.write.options(**CSV_OPTIONS).partitionBy(*partition_by).mode(mode).csv(path)
+    escaped = _map_text(df, r"^\\", r"\\\\", partition_by)
+    escaped.write.options(**CSV_OPTIONS).partitionBy(*partition_by).mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHEMA, **options) -> DataFrame:
@@ -43,9 +50,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHE
     """
     reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option(
         "recursiveFileLookup", "true")
-    df = reader.options(**options).csv(path)
-    return df.withColumn("file_path", F.col("_metadata.file_path")).withColumn(
+    df = reader.options(**options).csv(path).withColumn("file_path", F.col("_metadata.file_path")).withColumn(
         "file_name", F.col("_metadata.file_name"))
+    return _map_text(df, r"^\\\\", r"\\", ("file_path", "file_name"))
 
 
 def extract_filedate(file_path: str = "file_path", file_name: str = "file_name"):

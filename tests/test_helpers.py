@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from dinerflow.operators.transforms import first_rows, normalize_names, pluck, row_counts
 from dinerflow.plans.tables import new_work_dir
-from dinerflow.sources.files import read_delimited, read_text_lines
+from dinerflow.sources.files import read_csv, read_delimited, read_text_lines, write_csv
 
 
 def test_read_delimited_skips_header_and_footer_of_every_file(spark):
@@ -38,3 +38,12 @@ def test_pluck_first_rows_and_counts(spark):
     assert [r[0] for r in df.select(pluck("arr", "x")).collect()] == [[1, 2], [], None]
     assert [r.k for r in first_rows(df, ["k"], 2).collect()] == [1, 2]
     assert row_counts(df).collect()[0].rows == 3
+
+
+def test_csv_keeps_text_that_looks_like_null(spark):
+    texts = ["\\N", "\\\\N", "\\", "", None, ' "a"\nb\\', "plain"]
+    schema = "n int, text string, day int"
+    w = new_work_dir(spark, "test-text")
+    write_csv(spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], schema), w, ("day",))
+    got = read_csv(spark, w, T.StructType([T.StructField("n", T.IntegerType()), T.StructField("text", T.StringType())]))
+    assert {r.n: r.text for r in got.collect()} == dict(enumerate(texts))
