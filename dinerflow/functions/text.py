@@ -34,7 +34,7 @@ def normalize_text(c: str | Column, drop_quotes: bool = False) -> Column:
     x = F.lower(col_of(c))
     if drop_quotes:
         x = F.regexp_replace(x, '"', "")
-    return F.trim(F.regexp_replace(x, r"\s+", " "))
+    return F.trim(F.regexp_replace(x, r"(?U)\s+", " "))
 
 
 def default_nulls(df: DataFrame, columns: Iterable[str], value: str = NA) -> DataFrame:

@@ -162,7 +162,7 @@ def pending_extract_dates(landing: DataFrame, raw: DataFrame) -> DataFrame:
 
 def late_arrivals(landing: DataFrame, first_date: str = FEED_FIRST_DATE, min_days: int = 2) -> DataFrame:
     name = base_name("file_path")
-    ext = F.regexp_extract(name, r"^listings_(\d{8})(\D|$)", 1)
+    ext = F.regexp_extract(name, r"^listings_(\d{8})", 1)
     n = F.regexp_extract(name, r"^file(\d+)\.json$", 1).try_cast("int")
     name_date = (F.when(ext != "", F.try_to_date(ext, "yyyyMMdd"))
                  .when(n >= 1, F.date_add(F.to_date(F.lit(first_date)), n - 1)))

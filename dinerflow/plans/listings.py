@@ -397,9 +397,8 @@ SELECT fd AS filedate, country_code, count(*) AS new_restaurants FROM c GROUP BY
 def raw_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing and placeholder values of each listing column per snapshot date.
 
-    The table is unpivoted to (date, column, value) so one aggregation profiles every
-    column; the distinct count is planned as a two-level aggregation on (date, column,
-    value), combined map-side.
+    The table is unpivoted and reduced to its distinct values per date and column, combined
+    map-side, so that texts are tested once for each value, not for each row.
     """
     raw = _raw(spark, tables_dir)
     stack = F.explode(F.array(*[
@@ -407,14 +406,15 @@ def raw_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.lit(dtype.typeName() == "string").alias("is_text"))
         for name, dtype in LISTING_COLUMNS
     ])).alias("c")
-    long = raw.select("filedate", stack).select("filedate", "c.*")
-    text = F.col("is_text") & F.col("v").isNotNull()
-    return long.groupBy("filedate", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("v").isNull(), 1)).alias("nulls"),
-        F.count(F.when(text & F.col("v").rlike(rf"^{WS}*$"), 1)).alias("blanks"),
-        F.count(F.when(text & (F.col("v") == NA), 1)).alias("na"),
-        F.count_distinct("v").alias("distinct_values"))
+    values = raw.select("filedate", stack).select("filedate", "c.*").groupBy(
+        "filedate", "column_name", "is_text", "v").agg(F.count(F.lit(1)).alias("n"))
+    rows = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    return values.groupBy("filedate", "column_name").agg(
+        F.sum("n").alias("rows"),
+        rows(F.col("v").isNull()).alias("nulls"),
+        rows(F.col("is_text") & F.col("v").rlike(rf"^{WS}*$")).alias("blanks"),
+        rows(F.col("is_text") & (F.col("v") == NA)).alias("na"),
+        F.count("v").alias("distinct_values"))
 
 
 def _quality_sql() -> str:

@@ -183,7 +183,7 @@ def landing_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 LANDING_LATE_ARRIVALS_SQL = """
 WITH n AS (SELECT file_path, modified_at, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM landing_files),
 d AS (SELECT file_path, modified_at,
-        CASE WHEN regexp_matches(name, '^listings_\\d{8}(\\D|$)')
+        CASE WHEN regexp_matches(name, '^listings_\\d{8}')
                THEN TRY_CAST(TRY_STRPTIME(substr(name, 10, 8), '%Y%m%d') AS DATE)
              WHEN regexp_matches(name, '^file\\d+\\.json$') AND TRY_CAST(regexp_extract(name, '^file(\\d+)', 1) AS INT) >= 1
                THEN DATE '2019-06-09' + CAST(regexp_extract(name, '^file(\\d+)', 1) AS INT) - 1 END AS name_date

@@ -87,13 +87,17 @@ FROM ({LISTING_SUMMARY_SQL}) s GROUP BY p_filedate, p_country_name, m_rating_col
 
 
 def cuisine_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct Indian and world-cuisine restaurants per (country, city) over all dates."""
+    """Distinct Indian and world-cuisine restaurants per (country, city) over all dates.
+
+    Rows are reduced to one per restaurant first, which both counts then share.
+    """
     s = listing_summary(spark, tables_dir)
-    return s.groupBy("p_country_name", "city").agg(
-        F.count_distinct(F.when(F.col("m_cuisines") == INDIAN, F.col("restaurant_id"))).alias("indian"),
-        F.count_distinct(F.when(F.col("m_cuisines") == WORLD, F.col("restaurant_id"))).alias("world"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    per_restaurant = s.groupBy("p_country_name", "city", "restaurant_id").agg(
+        F.max(F.col("m_cuisines") == INDIAN).alias("is_indian"), F.max(F.col("m_cuisines") == WORLD).alias("is_world"),
+        F.count(F.lit(1)).alias("n"))
+    restaurants = lambda kind: F.count(F.when(F.col(kind), F.col("restaurant_id")))
+    return per_restaurant.groupBy("p_country_name", "city").agg(
+        restaurants("is_indian").alias("indian"), restaurants("is_world").alias("world"), F.sum("n").alias("rows"))
 
 
 CUISINE_MIX_BY_CITY_SQL = f"""
