@@ -141,7 +141,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     found = "__language"
-    return (docs.withColumn(found, predict(F.col(text)))
+    # A deterministic function would be copied into filters on its result and run twice.
+    return (docs.withColumn(found, predict.asNondeterministic()(F.col(text)))
             .withColumns({lang: F.col(f"{found}.lang"), score: F.col(f"{found}.score")}).drop(found))
 
 

@@ -37,7 +37,8 @@ def token_count(spark: SparkSession, ranks_file: str, text: Column) -> Column:
         encode = state["encoding"].encode_ordinary
         return pa.array([len(encode(t.as_py() or "")) for t in text], pa.int64())
 
-    return count(text)
+    # A deterministic function would be copied into filters on its result and run twice.
+    return count.asNondeterministic()(text)
 
 
 def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
