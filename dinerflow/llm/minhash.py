@@ -3,7 +3,8 @@
 Every distinct set of word shingles gets one signature.  The signatures are sorted in
 several orders, each of which starts at another part of the signature.  In an order, the
 neighbours with the longest common prefix are candidates: where many signatures agree,
-the nearest ones share more of it, so the depth adapts to the region and no group of
+the nearest ones share more of it, so the depth adapts to the region.  In a dense region
+a document meets those of its neighbours whose signatures agree most, so no group of
 similar documents is ever expanded into all its pairs.  Candidates are confirmed on the
 full shingle sets.
 """
@@ -24,10 +25,13 @@ from dinerflow.tables import read_table
 
 ORDERS = 20  # sorted signature orders
 FLOOR = 4  # hash values that two neighbours of an order must share at least
-DEPTH = 8  # hash values by which an order is sorted
-NEIGHBOURS = 3  # next rows of an order that are compared with a row
+DEPTH = 24  # hash values by which an order is sorted
+WINDOW = 64  # next rows of an order whose signatures are compared with a row's
+NEIGHBOURS = 8  # of these, the rows that agree most and become candidates
+SPARE = 3  # hash values of DEPTH by which candidates may agree less than expected of similar sets
 LIKELIEST = 4  # candidates of a document that are confirmed before the others
 
+
 def shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of the distinct shingles of every text, ascending within it; sizes).
 
@@ -55,11 +59,12 @@ def shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(values: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
-    """The MinHash signature of every set that isn't empty, a row of `length` 32-bit values."""
+    """The MinHash signature of every set that isn't empty, a row of `length` values of
+    which the lowest 16 bits are kept."""
     seeds = np.random.default_rng(7).integers(0, 2**32, (length, 2), dtype=np.uint64).astype(np.uint32)
     low = (values >> np.uint64(32)).astype(np.uint32)
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    out = np.zeros((len(starts), length), np.uint32)
+    out = np.zeros((len(starts), length), np.uint16)
     if len(starts):
         for k, (add, times) in enumerate(seeds):
             out[:, k] = np.minimum.reduceat((low ^ add) * (times | np.uint32(1)), starts)
@@ -80,7 +85,7 @@ def _sketch(width: int, length: int):
             if len(starts):
                 prints[0, full] = np.add.reduceat(mix(values), starts)
                 prints[1, full] = np.add.reduceat(mix(values ^ ODD), starts)
-            packed = iter(signatures(values, sizes, length).astype(">u4"))
+            packed = iter(signatures(values, sizes, length))
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
                  pa.array([next(packed).tobytes() if f else None for f in full], pa.binary())],
@@ -120,36 +125,46 @@ def _similar(percent: int):
     return similar
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs (a, b) among neighbours of sorted rows; b is null in the first and
-    last rows, which are returned so that neighbours across partitions can meet."""
-    last: pa.Table | None = None
-    first = True
-    for batch in batches:
-        new = pa.Table.from_batches([batch])
-        known = last.num_rows if last else 0
-        rows = pa.concat_tables([last, new]).combine_chunks() if last else new
-        n = rows.num_rows
-        if not n:
-            continue
-        ids, tree = rows["node"].to_numpy(), rows["tree"].to_numpy()
-        keys = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint32).reshape(n, DEPTH)
-        pairs = [np.zeros((0, 2), np.int64)]
-        for step in range(1, min(NEIGHBOURS, n - 1) + 1):
-            same = (keys[step:, :FLOOR] == keys[:-step, :FLOOR]).all(1) & (tree[step:] == tree[:-step])
-            same[:max(0, known - step)] = False  # met with the batch before
-            same &= ids[step:] != ids[:-step]
-            pairs.append(np.column_stack([ids[:-step][same], ids[step:][same]]))
-        found = np.concatenate(pairs)
-        yield pa.RecordBatch.from_pydict({
-            "a": found.min(1) if len(found) else found[:, 0], "b": found.max(1) if len(found) else found[:, 1],
-            "tree": pa.nulls(len(found), pa.int32()), "key": pa.nulls(len(found), pa.binary())})
-        if first:
-            yield _edge_rows(rows.slice(0, NEIGHBOURS))
-            first = False
-        last = rows.slice(max(0, n - NEIGHBOURS))
-    if last:
-        yield _edge_rows(last)
+def _neighbours(agreeing: int):
+    """Function of batches of sorted rows: candidate pairs (a, b) among neighbours that agree in
+    at least `agreeing` hash values; b is null in the first and last rows, which are returned so
+    that neighbours across partitions can meet."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: pa.Table | None = None
+        first = True
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            known = last.num_rows if last else 0
+            rows = pa.concat_tables([last, new]).combine_chunks() if last else new
+            n = rows.num_rows
+            if not n:
+                continue
+            ids, tree = rows["node"].to_numpy(), rows["tree"].to_numpy()
+            keys = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint16).reshape(n, DEPTH)
+            near = [np.zeros((0, 3), np.int64)]  # row, next row, values in which they agree
+            for step in range(1, min(WINDOW, n - 1) + 1):
+                same = (keys[step:, :FLOOR] == keys[:-step, :FLOOR]).all(1) & (tree[step:] == tree[:-step])
+                same[:max(0, known - step)] = False  # met with the batch before
+                same &= ids[step:] != ids[:-step]
+                row = np.flatnonzero(same)
+                near.append(np.column_stack([row, row + step, (keys[row] == keys[row + step]).sum(1)]))
+            row, beside, agree = np.concatenate(near).T
+            order = np.lexsort((beside, -agree, row))
+            row, beside, agree = row[order], beside[order], agree[order]
+            best = (np.arange(len(row)) - np.searchsorted(row, row) < NEIGHBOURS) & (agree >= agreeing)
+            found = np.column_stack([ids[row[best]], ids[beside[best]]])
+            yield pa.RecordBatch.from_pydict({
+                "a": found.min(1) if len(found) else found[:, 0], "b": found.max(1) if len(found) else found[:, 1],
+                "tree": pa.nulls(len(found), pa.int32()), "key": pa.nulls(len(found), pa.binary())})
+            if first:
+                yield _edge_rows(rows.slice(0, WINDOW))
+                first = False
+            last = rows.slice(max(0, n - WINDOW))
+        if last:
+            yield _edge_rows(last)
+
+    return meet
 
 
 def _edge_rows(rows: pa.Table) -> pa.RecordBatch:
@@ -159,24 +174,26 @@ def _edge_rows(rows: pa.Table) -> pa.RecordBatch:
         "tree": rows["tree"].to_numpy(), "key": pa.array(rows["key"].to_pylist(), pa.binary())})
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
+def candidates(nodes: DataFrame, percent: int) -> DataFrame:
     """(a, b, hits): pairs of nodes that are neighbours in some order, a < b, and in how many.
 
     `nodes` has (node, signature).  Each order is split by ranges of its sorted keys, so a
-    region of any size spreads over tasks.
+    region of any size spreads over tasks.  Pairs whose signatures tell that they share much
+    less than `percent` % of their union are left out.
     """
     spark = nodes.sparkSession
-    whole = F.concat("signature", F.substring("signature", 1, 4 * DEPTH))
+    whole = F.concat("signature", F.substring("signature", 1, 2 * DEPTH))
     rows = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"),
                         whole.alias("whole")).select(
-        "node", "tree", F.expr(f"substring(whole, tree * {4 * FLOOR} + 1, {4 * DEPTH})").alias("key"))
+        "node", "tree", F.expr(f"substring(whole, tree * {2 * FLOOR} + 1, {2 * DEPTH})").alias("key"))
     schema = "a long, b long, tree int, key binary"
+    meet = _neighbours(DEPTH * percent // 100 - SPARE)
     order = ["tree", "key", "node"]
     met = durable(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .mapInArrow(_neighbours, schema))
+                  .mapInArrow(meet, schema))
     # A few rows from each end of a partition.
     ends = met.where("b is null").select(F.col("a").alias("node"), "tree", "key").distinct()
-    across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours, schema)
+    across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(meet, schema)
     return met.union(across).where("b is not null").groupBy("a", "b").agg(F.count("*").alias("hits"))
 
 
@@ -225,7 +242,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     key = ["size", "high", "low"]
     usable = sketched.where("size > 0 and id is not null")
     nodes = durable(spark, usable.groupBy(*key).agg(F.min("id").alias("node"), F.any_value("signature").alias("signature")))
-    pairs = durable(spark, candidates(nodes.select("node", "signature")))
+    pairs = durable(spark, candidates(nodes.select("node", "signature"), percent))
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = durable(spark, rows.join(members, "id", "left_semi").select(
         F.col("id").alias("node"), _shingle_set(width)("text").alias("shingles")).distinct())
