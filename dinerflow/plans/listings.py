@@ -473,8 +473,9 @@ def listing_quarantine_split(spark: SparkSession, tables_dir: str, quarantine_pa
 
     The dropped rows are first written with their reason to the quarantine (Parquet
     partitioned by date; a fresh folder under the shared folder unless a path is given,
-    which must not exist yet),
-    and the counts are read back from it, so the report and the quarantine always agree.
+    which must not exist yet), and the counts are read back from it, so the report and the
+    quarantine always agree.  The usable rows are the rest of each date: counting them reads
+    one column of the raw table and joins nothing.
     """
     from dinerflow.plans.tables import new_work_dir
 
@@ -483,10 +484,12 @@ def listing_quarantine_split(spark: SparkSession, tables_dir: str, quarantine_pa
     path = quarantine_path or new_work_dir(spark, "listing-quarantine")
     (labelled.where(F.col("reason").isNotNull()).hint("rebalance", "filedate")
      .write.mode("errorifexists").partitionBy("filedate").parquet(path))
-    dropped = spark.read.parquet(path).groupBy("filedate", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    usable = labelled.where(F.col("reason").isNull()).groupBy("filedate", "reason").agg(
+    dropped = spark.read.schema(labelled.schema).parquet(path).groupBy("filedate", "reason").agg(
         F.count(F.lit(1)).alias("rows"))
-    return usable.unionByName(dropped.select("filedate", "reason", "rows"))
+    whole = raw.groupBy("filedate").agg(F.count(F.lit(1)).alias("rows"))
+    usable = whole.unionByName(dropped.select("filedate", (-F.col("rows")).alias("rows"))).groupBy("filedate").agg(
+        F.sum("rows").alias("rows")).where("rows > 0")
+    return usable.select("filedate", F.lit(None).cast("string").alias("reason"), "rows").unionByName(dropped)
 
 
 LISTING_QUARANTINE_SPLIT_SQL = """
