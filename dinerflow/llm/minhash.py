@@ -5,8 +5,10 @@ several orders, each of which starts at another part of the signature.  In an or
 neighbours with the longest common prefix are candidates: where many signatures agree,
 the nearest ones share more of it, so the depth adapts to the region.  In a dense region
 a document meets those of its neighbours whose signatures agree most, so no group of
-similar documents is ever expanded into all its pairs.  Candidates are confirmed on the
-full shingle sets.
+similar documents is ever expanded into all its pairs.  Documents that had more neighbours
+than they met are then joined exactly across the groups found so far: two similar sets
+always share one of their rarest shingles.  Candidates are confirmed on the full shingle
+sets.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dinerflow.llm.words import ODD, mix, text_batches, word_hashes
 from dinerflow.operators.components import connected_components
@@ -30,6 +33,8 @@ WINDOW = 64  # next rows of an order whose signatures are compared with a row's
 NEIGHBOURS = 8  # of these, the rows that agree most and become candidates
 SPARE = 3  # hash values of DEPTH by which candidates may agree less than expected of similar sets
 LIKELIEST = 4  # candidates of a document that are confirmed before the others
+COUNTED = 20_000  # documents in which shingles are counted to tell the common ones, about
+COMMON = 200_000  # shingles that are known as common, at most; the others count as equally rare
 
 
 def shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +115,35 @@ def _shingle_set(width: int):
     return shingle_set
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _values(shingles: pa.Array) -> pa.Array:
+    """The shingles of every set as numbers."""
+    return pa.array([np.frombuffer(s.as_buffer(), np.int64) for s in shingles], pa.list_(pa.int64()))
+
+
+def _rarest(percent: int, common):
+    """Column function: shingle set -> the rarest of its shingles, of which it shares at least one
+    with every set that has `percent` % of their union in common; `left` counts the shingles
+    from this one on.  `common` has (shingles, ascending; how often each occurs)."""
+
+    @F.arrow_udf("array<struct<shingle:long, left:int>>")
+    def rarest(shingles: pa.Array) -> pa.Array:
+        known, often = common.value
+        out = []
+        for s in shingles:
+            values = np.frombuffer(s.as_buffer(), np.int64)
+            count = np.zeros(len(values), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                count = np.where(known[at] == values, often[at], 0)
+            n = len(values)
+            first = np.lexsort((values, count))[:n + percent * -n // 100 + 1 if n else 0]
+            out.append([{"shingle": v, "left": n - k} for k, v in enumerate(values[first].tolist())])
+        return pa.array(out, pa.list_(pa.struct([("shingle", pa.int64()), ("left", pa.int32())])))
+
+    return rarest
+
+
 def _similar(percent: int):
     """Column function: whether two shingle sets share at least `percent` % of their union."""
 
@@ -128,7 +162,8 @@ def _similar(percent: int):
 def _neighbours(agreeing: int):
     """Function of batches of sorted rows: candidate pairs (a, b) among neighbours that agree in
     at least `agreeing` hash values; b is null in the first and last rows, which are returned so
-    that neighbours across partitions can meet."""
+    that neighbours across partitions can meet.  A pair (a, a) tells that `a` may have more
+    neighbours than it met."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: pa.Table | None = None
@@ -143,17 +178,24 @@ def _neighbours(agreeing: int):
             ids, tree = rows["node"].to_numpy(), rows["tree"].to_numpy()
             keys = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint16).reshape(n, DEPTH)
             near = [np.zeros((0, 3), np.int64)]  # row, next row, values in which they agree
+            crowded = []
             for step in range(1, min(WINDOW, n - 1) + 1):
                 same = (keys[step:, :FLOOR] == keys[:-step, :FLOOR]).all(1) & (tree[step:] == tree[:-step])
                 same[:max(0, known - step)] = False  # met with the batch before
                 same &= ids[step:] != ids[:-step]
                 row = np.flatnonzero(same)
                 near.append(np.column_stack([row, row + step, (keys[row] == keys[row + step]).sum(1)]))
+                if step == WINDOW:
+                    crowded += [row, row + step]
             row, beside, agree = np.concatenate(near).T
             order = np.lexsort((beside, -agree, row))
             row, beside, agree = row[order], beside[order], agree[order]
-            best = (np.arange(len(row)) - np.searchsorted(row, row) < NEIGHBOURS) & (agree >= agreeing)
-            found = np.column_stack([ids[row[best]], ids[beside[best]]])
+            best = np.arange(len(row)) - np.searchsorted(row, row) < NEIGHBOURS
+            alike = agree >= agreeing
+            crowded += [row[alike & ~best], beside[alike & ~best]]
+            best &= alike
+            more = np.unique(ids[np.concatenate(crowded)])
+            found = np.concatenate([np.column_stack([ids[row[best]], ids[beside[best]]]), np.column_stack([more, more])])
             yield pa.RecordBatch.from_pydict({
                 "a": found.min(1) if len(found) else found[:, 0], "b": found.max(1) if len(found) else found[:, 1],
                 "tree": pa.nulls(len(found), pa.int32()), "key": pa.nulls(len(found), pa.binary())})
@@ -176,6 +218,7 @@ def _edge_rows(rows: pa.Table) -> pa.RecordBatch:
 
 def candidates(nodes: DataFrame, percent: int) -> DataFrame:
     """(a, b, hits): pairs of nodes that are neighbours in some order, a < b, and in how many.
+    Nodes that may have more neighbours than they met are paired with themselves.
 
     `nodes` has (node, signature).  Each order is split by ranges of its sorted keys, so a
     region of any size spreads over tasks.  Pairs whose signatures tell that they share much
@@ -226,6 +269,38 @@ def linked_groups(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
 
 
+def links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of similar `sets` (node, shingles) that lie in different `groups` (id,
+    component) and so can still change a component.
+
+    Only the rarest shingles of a set are joined, and of these only such as occur in several
+    groups: neither a passage that many documents share nor a large group of near copies is
+    expanded into its pairs.  The sets may be ordered by any counts of their shingles, so
+    counts in a part of the documents are enough.
+    """
+    spark = sets.sparkSession
+    n = sets.count()
+    if not n:
+        return spark.createDataFrame([], "a long, b long")
+    part = sets.where(F.pmod(F.xxhash64("node"), F.lit(-(-n // COUNTED))) == 0)
+    counted = part.select(F.explode(_values("shingles")).alias("shingle")).groupBy("shingle").count().where("count > 1")
+    table = counted.orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow().sort_by("shingle")
+    common = spark.sparkContext.broadcast((table["shingle"].to_numpy(), table["count"].to_numpy()))
+    rare = durable(spark, sets.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), (F.octet_length("shingles") / 8).cast("int").alias("size"),
+        F.explode(_rarest(percent, common)("shingles")).alias("s")).select("node", "component", "size", "s.*"))
+    several = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("shingle")
+    rare = durable(spark, rare.join(several, "shingle"))
+    side = lambda end: rare.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("node", "component", "left", "size")])
+    # Sets whose first common shingle is this one share no more than the smaller rest.
+    shared = F.least("left_a", "left_b")
+    pairs = side("a").join(side("b"), "shingle").where(
+        (F.col("component_a") < F.col("component_b"))
+        & (100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)))
+    return _confirm(sets, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), percent)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """Per row of `docs`: (id, n_shingles, component_id).
@@ -242,11 +317,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     key = ["size", "high", "low"]
     usable = sketched.where("size > 0 and id is not null")
     nodes = durable(spark, usable.groupBy(*key).agg(F.min("id").alias("node"), F.any_value("signature").alias("signature")))
-    pairs = durable(spark, candidates(nodes.select("node", "signature"), percent))
-    members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    met = durable(spark, candidates(nodes.select("node", "signature"), percent))
+    pairs, crowded = met.where("a < b"), met.where("a = b").select(F.col("a").alias("node"))
+    members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowded).distinct()
     sets = durable(spark, rows.join(members, "id", "left_semi").select(
         F.col("id").alias("node"), _shingle_set(width)("text").alias("shingles")).distinct())
-    groups = linked_groups(sets, pairs, percent).select(F.col("id").alias("node"), "component")
+    groups = durable(spark, linked_groups(sets, pairs, percent))
+    more = links_between_groups(durable(spark, sets.join(crowded, "node", "left_semi")), groups, percent)
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)).select(
+        F.col("id").alias("node"), "component")
     # A copy takes its representative's group.
     own = nodes.select(*key, "node").join(groups, "node", "left").select(
         *key, F.coalesce("component", "node").alias("component"))
