@@ -3,8 +3,8 @@
 Three patterns find assignments to secret-like names, cloud access keys and long
 hexadecimal strings.  Beyond them, long mixed strings near a sensitive word are measured:
 a zstandard compressor is primed with common code identifiers and the text around the
-string, and what the string still adds in bytes is its novelty.  A readable identifier or
-a value seen nearby compresses away; a key does not.
+string, and what the string still adds in bytes is its novelty.  A readable identifier
+compresses away; a key does not, also if it stands there several times.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|private|pwd|secre
                        re.IGNORECASE | re.ASCII)
 BEFORE = 48  # characters before a string in which a sensitive word counts
 AROUND = 1024  # characters on either side that prime the compressor
+VALUE = re.compile(r"""[^\s=:"']{8,}""")  # parts of a string whose repetitions nearby don't make it known
 NOVELTY = 0.7  # marginal compressed bytes by character from which a string is reported
 
 IDENTIFIERS = b" ".join(b"""
@@ -53,9 +54,13 @@ transform true type undefined update upload user username utility valid value va
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that text[start:end] adds, by character, when its surroundings and
-    common identifiers are known."""
-    around = text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND]
+    """Compressed bytes that text[start:end] adds, by character, when common identifiers and
+    its surroundings without further occurrences of it are known."""
+    # Occurrences that the border of the surroundings would cut are seen whole.
+    before, after = text[max(0, start - AROUND - (end - start)):start], text[end:end + AROUND + (end - start)]
+    for value in set(VALUE.findall(text, start, end)):
+        before, after = (side.replace(value, "\n" * len(value)) for side in (before, after))
+    around = before[-AROUND:] + "\n" + after[:AROUND]
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False, write_dict_id=False)
     return (len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))) / (end - start)
