@@ -4,12 +4,15 @@ Three patterns find assignments to secret-like names, cloud access keys and long
 hexadecimal strings.  Beyond them, long mixed strings near a sensitive word are measured:
 a zstandard compressor is primed with common code identifiers and the text around the
 string, and what the string still adds in bytes is its novelty.  A readable identifier
-compresses away; a key does not, also if it stands there several times.
+compresses away; a key does not, also if it stands there several times.  What directly
+follows a secret, on the next line or after a dot, is measured too, and private keys in
+PEM form are secret as a whole.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 import zstandard
@@ -23,11 +26,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+PEM = re.compile(r"(?<=PRIVATE KEY-----)(?:[A-Za-z0-9+/=\s\\:,]|-(?!-))++(?=-----END)")
 KINDS = ("assign", "access", "hex", "novel")
 
 # Strings worth measuring, and the words before them that make a context sensitive.
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|private|pwd|secret|session|signature|token",
+SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|passw(?:or)?d|private|pwd|secret|session|signature|token",
                        re.IGNORECASE | re.ASCII)
 BEFORE = 48  # characters before a string in which a sensitive word counts
 AROUND = 1024  # characters on either side that prime the compressor
@@ -66,20 +70,35 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))) / (end - start)
 
 
+def _continues(gap: str) -> bool:
+    """Whether what stands after `gap` directly follows what stands before it: on the next
+    line or after a dot."""
+    return not gap.strip(" \t\r\n.\\\"'+,") and any(c in gap for c in ".\n\\")
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, float]]:
     """(start, number of the kind, end, novelty) of every secret, in this order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans = [(a, k, b, novelty(text, a, b)) for a, k, b in found]
+    for m in PEM.finditer(text):
+        found.append((m.start(), 3, m.end()))
+        spans.append((*found[-1], novelty(text, *m.span())))
+    ends = sorted(b for _, _, b in found)
+    last = -BEFORE  # end of the last string reported below
     for m in LONG.finditer(text):
         a, b = m.span()
         word = m.group()
+        known = bisect_right(ends, a)
+        before = max(last, ends[known - 1]) if known else last
         if (any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
-                and SENSITIVE.search(text, max(0, a - BEFORE), a)
+                and (SENSITIVE.search(text, max(0, a - BEFORE), a)
+                     or 0 <= before and a - before <= BEFORE and _continues(text[before:a]))
                 and not any(x < b and a < y for x, _, y in found)
                 and (new := novelty(text, a, b)) >= NOVELTY):
             spans.append((a, 3, b, new))
+            last = b
     return sorted(spans)
 
 
