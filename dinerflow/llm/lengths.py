@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,22 +25,33 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def token_count(spark: SparkSession, ranks_file: str, text: Column) -> Column:
-    """The number of tokens of whole texts in the vocabulary of a rank file; null counts 0."""
+def _tokens(spark: SparkSession, ranks_file: str, text: Column, kind: str, result: Callable) -> Column:
+    """`result` of the token ids of whole texts, a column of type `kind`."""
     with open(ranks_file, "rb") as f:
         content = spark.sparkContext.broadcast(f.read())
     state: dict[str, tiktoken.Encoding] = {}
 
-    @F.arrow_udf("long")
-    def count(text: pa.Array) -> pa.Array:
+    @F.arrow_udf(kind)
+    def tokens(text: pa.Array) -> pa.Array:
         if not state:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.value.splitlines())}
             state["encoding"] = tiktoken.Encoding("lengths", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         encode = state["encoding"].encode_ordinary
-        return pa.array([len(encode(t.as_py() or "")) for t in text], pa.int64())
+        return result(encode(t.as_py() or "") for t in text)
 
     # A deterministic function would be copied into filters on its result and run twice.
-    return count.asNondeterministic()(text)
+    return tokens.asNondeterministic()(text)
+
+
+def token_count(spark: SparkSession, ranks_file: str, text: Column) -> Column:
+    """The number of tokens of whole texts in the vocabulary of a rank file; null counts 0."""
+    return _tokens(spark, ranks_file, text, "long", lambda ids: pa.array(map(len, ids), pa.int64()))
+
+
+def token_ids(spark: SparkSession, ranks_file: str, text: Column) -> Column:
+    """The tokens of whole texts in the vocabulary of a rank file; null has none."""
+    return _tokens(spark, ranks_file, text, "array<int>", lambda ids: pa.array(
+        (np.array(i, np.int32) for i in ids), pa.list_(pa.int32())))
 
 
 def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:

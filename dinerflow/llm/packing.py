@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinerflow.llm.lengths import default_ranks, token_count
+from dinerflow.llm.lengths import default_ranks, token_count, token_ids
 from dinerflow.plans.tables import durable
 from dinerflow.tables import read_table
 
@@ -96,6 +96,20 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     return pack(docs.select("doc_id", count.alias("n_tokens"))).withColumnRenamed("id", "doc_id")
 
 
+def pack_tokens(docs: DataFrame, ranks_file: str | None = None, context: int = CONTEXT) -> DataFrame:
+    """Pack `docs` (doc_id, text) as `pack_documents` does, with the tokens of each sequence (`ids`)."""
+    spark = docs.sparkSession
+    ids = token_ids(spark, ranks_file or default_ranks(), F.col("text"))
+    # Rows have numbers of their own, which hold because the rows are written down.
+    rows = durable(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", ids.alias("ids")))
+    packed = pack(rows.select("row", F.size("ids").alias("n_tokens")), id_col="row", context=context)
+    starts = F.sequence(F.lit(0), F.floor((F.size("ids") - 1) / context).cast("int"))
+    cut = rows.where(F.size("ids") > 0).select("row", "doc_id", F.posexplode(
+        F.transform(starts, lambda k: F.slice("ids", k * context + 1, F.lit(context)))).alias("part", "ids"))
+    return packed.withColumnRenamed("id", "row").join(cut.withColumn("part", F.col("part").cast("long")), ["row", "part"]).select(
+        "doc_id", "part", "start", "n_tokens", "padded", "batch", "place", "ids")
+
+
 def document_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training batches of all documents."""
     return pack_documents(read_table(spark, tables_dir, "documents"))

@@ -1,9 +1,12 @@
 """The stages of the corpus pipeline, one after the other, on small and odd tables."""
 
+import base64
+
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
+from dinerflow.llm.lengths import default_ranks
 from dinerflow.llm.minhash import near_duplicates
 from dinerflow.llm.secrets import find_secrets
 from dinerflow.plans.tables import durable
@@ -31,6 +34,21 @@ def test_stages_keep_columns_and_take_effect(spark, request, which):
     assert packed == {r.doc_id for r in docs.where("length(text) > 0").select("doc_id").collect()}
 
 
+def test_batches_hold_the_tokens_of_the_masked_texts(spark, sf0001):
+    # The access key is made up for this test.
+    texts = ["the key AKIA" + "A1B2C3D4E5F6G7H8 is set", "many words " * 3000, None, ""]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    masked = dict(STAGES)["secrets"](spark, docs, sf0001)
+    with open(default_ranks(), "rb") as f:
+        words = {int(n): base64.b64decode(token) for token, n in map(bytes.split, f)}
+    held = {}
+    for r in dict(STAGES)["packing"](spark, masked, sf0001).orderBy("doc_id", "part").collect():
+        assert len(r.ids) == r.n_tokens and r.start == sum(map(len, held.get(r.doc_id, [])))
+        held.setdefault(r.doc_id, []).append(r.ids)
+    got = {i: b"".join(words[n] for ids in parts for n in ids).decode() for i, parts in held.items()}
+    assert got == {0: "the key [secret] is set", 1: texts[1]} and len(held[1]) > 1
+
+
 def test_an_empty_corpus_passes_every_stage(spark, sf0001):
     docs = read_table(spark, sf0001, "documents").limit(0)
     for name, stage in STAGES:
