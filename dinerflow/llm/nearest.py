@@ -22,6 +22,7 @@ MOST_LISTS = 4_096
 EDGES = 16  # neighbours of a centroid in the graph
 COPIES = 2  # lists that a vector near a boundary lies in, at most
 BOUNDARY = 1.02  # a list that is at most this many times as far as the nearest gets a copy
+QUERIES = 16 * BLOCK  # queries of a list that one task answers at a time, about
 REACH = 1.1  # a query reads lists that are at most this many times as far as the nearest
 
 
@@ -89,12 +90,14 @@ def _lists(graph, reach: float, most: int | None):
 def _nearest_in_block(k: int):
     """For the queries and vectors of one block: the k nearest vectors of each query, with
     every tie for the last place that a smaller id could win."""
+    schema = pa.schema([("query", pa.int64()), ("ids", pa.list_(pa.int64())), ("score", pa.float64())])
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        q = np.array(queries["vector"].to_pylist(), np.float64)
         v = np.array(vectors["vector"].to_pylist(), np.float64)
-        found = []
-        if len(q) and len(v):
+        found = [schema.empty_table()]
+        for at in range(0, queries.num_rows if len(v) else 0, BLOCK):
+            part = queries.slice(at, BLOCK)
+            q = np.array(part["vector"].to_pylist(), np.float64)
             near = unit_rows(q) @ unit_rows(v).T
             last = np.partition(near, -k, axis=1)[:, -k] if len(v) > k else near.min(1)
             row, column = np.nonzero(near >= last[:, None] - 1e-9)
@@ -104,9 +107,9 @@ def _nearest_in_block(k: int):
             row, column, score = row[order], column[order], score[order]
             rank = np.arange(len(row)) - np.searchsorted(row, row)
             best = rank < k
-            found = [queries["query"].take(row[best]), vectors["ids"].take(column[best]), score[best]]
-        return pa.table(dict(zip(("query", "ids", "score"), found or ([], [], []))), schema=pa.schema(
-            [("query", pa.int64()), ("ids", pa.list_(pa.int64())), ("score", pa.float64())]))
+            found.append(pa.table({"query": part["query"].take(row[best]), "ids": vectors["ids"].take(column[best]),
+                                   "score": score[best]}, schema=schema))
+        return pa.concat_tables(found)
 
     return search
 
@@ -134,13 +137,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
     n_lists = min(MOST_LISTS, max(1, nodes.count() // LIST_SIZE))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centers(sample, max(1, -(-len(sample) // n_lists)))))
     posted = durable(spark, nodes.withColumn("list", F.explode(_lists(graph, BOUNDARY, COPIES)("vector"))))
-    blocks = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    posted = posted.join(F.broadcast(blocks), "list").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    asked = clean(queries).withColumnRenamed("id", "query").withColumn("list", F.explode(_lists(graph, reach, None)("vector")))
-    asked = asked.join(F.broadcast(blocks), "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    found = asked.select("list", "block", "query", "vector").groupBy("list", "block").cogroup(
-        posted.select("list", "block", "node", "ids", "vector").groupBy("list", "block")).applyInArrow(
+    asked = durable(spark, clean(queries).withColumnRenamed("id", "query").withColumn("lists", _lists(graph, reach, None)("vector")))
+    asked = asked.select("query", "vector", F.explode("lists").alias("list"))
+    # Large lists, and many queries that read one list, meet block by block.
+    cut = lambda df, size, name: df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    blocks = durable(spark, cut(posted, BLOCK, "v_blocks").join(cut(asked, QUERIES, "q_blocks"), "list"))
+    own = lambda node, n: F.pmod(F.xxhash64(node), F.col(n)).cast("int")
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    posted = posted.join(F.broadcast(blocks), "list").withColumn("v", own("node", "v_blocks")).withColumn("q", spread("q_blocks"))
+    asked = asked.join(F.broadcast(blocks), "list").withColumn("q", own("query", "q_blocks")).withColumn("v", spread("v_blocks"))
+    key = ["list", "q", "v"]
+    found = asked.select(*key, "query", "vector").groupBy(*key).cogroup(
+        posted.select(*key, "node", "ids", "vector").groupBy(*key)).applyInArrow(
         _nearest_in_block(k + 1), "query long, ids array<long>, score double")
     single = found.select("query", "score", F.explode("ids").alias("id")).where("id != query").distinct()
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))

@@ -1,8 +1,12 @@
 """Vector operators against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from dinerflow.llm import nearest
 from dinerflow.llm.embedding_dedup import duplicate_vectors
 from dinerflow.llm.nearest import nearest_vectors
 
@@ -63,6 +67,25 @@ def test_neighbours_are_found_in_order_with_ties_to_the_smaller_id(vectors):
     assert hits >= 0.9 * total
 
 
+def test_many_queries_of_a_list_need_little_memory():
+    draw = np.random.default_rng(8)
+    rows = lambda n: pa.array(draw.normal(size=(n, 4)).tolist(), pa.list_(pa.float32()))
+    queries = pa.table({"query": np.arange(30_000), "vector": rows(30_000)})
+    vectors = pa.table({"node": np.arange(2000), "ids": [[i] for i in range(2000)], "vector": rows(2000)})
+    tracemalloc.start()
+    found = nearest._nearest_in_block(3)(queries, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 90_000 and peak < 200 << 20
+
+
+def test_many_queries_of_a_list_are_answered_in_blocks(spark, vectors, monkeypatch):
+    ask = lambda: sorted(map(tuple, nearest_vectors(vectors, vectors).collect()))
+    whole = ask()
+    monkeypatch.setattr(nearest, "QUERIES", 100)
+    assert ask() == whole
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert nearest_vectors(none, none).count() == 0 and duplicate_vectors(none).count() == 0
