@@ -21,7 +21,7 @@ LETTERS = 64  # letters are counted by their code point modulo this, which bring
 CELL = 100_000  # letters of the words in a cell, about
 LEAF = 64  # words of a leaf inside a cell, at most, if their counts differ
 SAMPLE = 200_000  # words that the cells are learned from, at most
-PAIRS = 200_000  # pairs whose letters are compared at a time
+PAIRS = 50_000  # pairs that are compared at a time
 FREQUENT = 10  # a form is at least this many times as frequent as its variant
 LEAST = 7  # letters of a word, at least
 
@@ -96,8 +96,11 @@ class LetterTree:
             own = counts[rows, column]
             low, high = box.get(column, (0, 1 << 30))
             if column == LETTERS:
-                short, long = own <= cut, own + 1 > cut
-                work += [(left, rows[short], more[short], less[short], box), (right, rows[long], more[long], less[long], box)]
+                # Of words on the right, one of length `cut` meets longer ones only; these lack none
+                # of its letters, so it has used up what it may miss.
+                less_right = less + (own == cut)
+                short, long = own <= cut, (own >= cut) & (less_right <= 1)
+                work += [(left, rows[short], more[short], less[short], box), (right, rows[long], more[long], less_right[long], box)]
                 continue
             # Distances to the halves replace the distance to the whole box in this column.
             less_left = less + np.maximum(own - cut, 0) - np.maximum(own - high, 0)
@@ -108,13 +111,13 @@ class LetterTree:
 
 
 def _signatures(counts: np.ndarray) -> np.ndarray:
-    """128 bits for each word: one for the first of a letter, one for its second and so on.
+    """64 bits for each word: one for the first of a letter, one for its second and so on.
     Counts that are n apart differ in at most n bits."""
-    bits = np.zeros((len(counts), 128), bool)
-    for k in range(min(int(counts[:, :LETTERS].max(initial=0)), 128)):
+    bits = np.zeros((len(counts), 64), bool)
+    for k in range(min(int(counts[:, :LETTERS].max(initial=0)), 64)):
         row, letter = np.nonzero(counts[:, :LETTERS] > k)
-        bits[row, (letter + 26 * k) % 128] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+        bits[row, (letter + 26 * k) % 64] = True
+    return np.packbits(bits, axis=1).view(np.uint64)[:, 0]
 
 
 def _one_edit(short: np.ndarray, long: np.ndarray, extra: int) -> np.ndarray:
@@ -156,8 +159,8 @@ class Cell:
             step = max(1, PAIRS // len(own))
             for at in range(0, len(visiting), step):
                 part = visiting[at:at + step]
-                apart = sum(np.bitwise_count(signatures[part, k][:, None] ^ self.signatures[own, k]) for k in (0, 1))
-                row, column = np.nonzero(apart <= 2)
+                apart = np.bitwise_count(signatures[part][:, None] ^ self.signatures[own])
+                row, column = np.divmod(np.flatnonzero(apart <= 2), len(own))
                 found.append((part[row], own[column]))
         a, b = (np.concatenate(side) for side in zip(*found))
         pair = sizes[a] * 2 + self.sizes[b] - sizes[a]  # lengths of both words in one number
@@ -165,7 +168,7 @@ class Cell:
         for lengths in np.unique(pair):
             size, extra = divmod(int(lengths), 2)
             rows = np.flatnonzero((pair == lengths) & (self.sizes[b] - sizes[a] == extra))
-            step = max(1, 10 * PAIRS // size)
+            step = max(1, 20 * PAIRS // size)
             for some in (rows[at:at + step] for at in range(0, len(rows), step)):
                 short = codes[starts[a[some]][:, None] + np.arange(size)]
                 long = self.codes[self.starts[b[some]][:, None] + np.arange(size + extra)]
