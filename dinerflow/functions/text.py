@@ -15,11 +15,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def to_number_or_null(c: str | Column) -> Column:
-    """Text read as a double; NULL when it is not a number ('NEW', '-', '').
+    """Text read as a double; NULL when it is not a decimal number ('NEW', '-', '', 'NaN', '3.7d').
 
-    `try_cast` keeps this safe under ANSI mode, where a plain cast of bad text raises.
+    `try_cast` keeps this safe under ANSI mode, where a plain cast of bad text raises.  It
+    also reads names and suffixes of numbers, which the pattern keeps out.
     """
-    return col_of(c).try_cast("double")
+    return F.when(~col_of(c).rlike(r"[^0-9eE.+\-\s]"), col_of(c).try_cast("double"))
 
 
 def nonneg_int_or_null(c: str | Column) -> Column:

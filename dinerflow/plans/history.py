@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinerflow.operators import history as H
+from dinerflow.operators.cohorts import weekly_retention
 from dinerflow.schemas import LISTING_NAMES
 from dinerflow.tables import read_table
 
@@ -104,3 +105,20 @@ SELECT restaurant_id, filedate AS valid_from,
        nxt IS NULL AS is_current, {_ATTRS}
 FROM v
 """
+
+
+def listing_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the restaurants first listed in a week, the share still listed in each later week."""
+    return weekly_retention(read_table(spark, tables_dir, "raw_listings"))
+
+
+LISTING_RETENTION_BY_COHORT_SQL = """
+WITH s AS (SELECT DISTINCT restaurant_id AS id, date_trunc('week', strptime(filedate::VARCHAR, '%Y%m%d'))::DATE AS week
+           FROM raw_listings WHERE restaurant_id IS NOT NULL),
+c AS (SELECT id, min(week) AS cohort_week FROM s GROUP BY id),
+n AS (SELECT cohort_week, count(*) AS restaurants FROM c GROUP BY ALL),
+a AS (SELECT *, unnest(range(0, (date_diff('day', cohort_week, (SELECT max(week) FROM s)) // 7 + 1)))::INT AS age FROM n),
+p AS (SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS age, count(*) AS listed FROM s JOIN c USING (id) GROUP BY ALL)
+SELECT cohort_week, age, restaurants, coalesce(listed, 0) AS listed, coalesce(listed, 0) / restaurants AS share
+FROM a LEFT JOIN p USING (cohort_week, age)
+"""
