@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerflow.llm.words import text_batches
@@ -23,6 +23,7 @@ from dinerflow.tables import read_table
 
 DIMENSIONS = 1024
 LETTERS = 64  # 0 stands between words, a to z have their own vectors, other letters share the rest
+GRAMS = 4096  # trigrams whose vectors are held at a time
 SAMPLE = 10_000  # documents of a language that its prototype is learned from, at most (by expectation)
 
 
@@ -54,14 +55,17 @@ def profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     has_letter = np.bincount(owner, letters > 0, len(texts)) > 0
     before = np.concatenate([[0], letters[:-1]])
     grams = np.concatenate([[0], before[:-1]]) * LETTERS**2 + before * LETTERS + letters
-    seen = np.zeros(LETTERS**3, bool)
-    seen[grams] = True
-    own = np.flatnonzero(seen)
-    column = np.cumsum(seen) - 1
-    counts = np.bincount(owner * len(own) + column[grams], minlength=len(texts) * len(own))
+    own, column = np.unique(grams, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    ends = np.searchsorted(column[order], np.arange(0, len(own) + GRAMS, GRAMS))
     v = letter_vectors()
-    bound = (np.roll(v, 2, 1)[own // LETTERS**2] * np.roll(v, 1, 1)[own // LETTERS % LETTERS] * v[own % LETTERS])
-    out = counts.reshape(len(texts), len(own)).astype(np.float32) @ bound.astype(np.float32)
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for at, (a, b) in enumerate(zip(ends, ends[1:])):
+        some = own[at * GRAMS:(at + 1) * GRAMS]
+        cell = owner[order[a:b]] * len(some) + column[order[a:b]] - at * GRAMS
+        counts = np.bincount(cell, minlength=len(texts) * len(some)).reshape(len(texts), len(some))
+        bound = np.roll(v, 2, 1)[some // LETTERS**2] * np.roll(v, 1, 1)[some // LETTERS % LETTERS] * v[some % LETTERS]
+        out += counts.astype(np.float32) @ bound.astype(np.float32)
     length = np.linalg.norm(out, axis=1, keepdims=True)
     return np.where(has_letter[:, None], out / np.maximum(length, 1e-9), 0), has_letter
 
@@ -146,6 +150,28 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             .withColumns({lang: F.col(f"{found}.lang"), score: F.col(f"{found}.score")}).drop(found))
 
 
+def _size_class(text: str) -> Column:
+    """Texts of about equal length share a class: it grows by one when the length doubles."""
+    return F.floor(F.log2(F.length(text) + 1)).cast("int")
+
+
+def resembles(docs: DataFrame, model: LanguageModel, score: str, lang: str = "lang", text: str = "text",
+              sample: int = SAMPLE) -> Column:
+    """Whether a `score` is one that texts of a known language reach.
+
+    The bound is half of what 999 in 1000 labelled texts of similar length reach when their
+    language is told rightly, as short texts score lower.  It is learned from about `sample`
+    of the labelled documents; lengths that none of them has are not bounded.
+    """
+    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
+    share = F.xxhash64("text", F.lit(1)).bitwiseAND(F.lit(2**30 - 1)) / F.lit(2.0**30)
+    scored = identify_language(rows.where(share * F.lit(rows.count()) < sample), model)
+    lowest = scored.where("lang = lang_pred").groupBy(_size_class("text").alias("size")).agg(
+        F.percentile_approx("lang_score", F.lit(0.001), F.lit(10_000)).alias("score")).collect()  # a row for each class
+    bounds = [F.lit(v) for r in lowest for v in (r["size"], r["score"] / 2)]
+    return F.col(score) >= F.coalesce(F.try_element_at(F.create_map(*bounds), _size_class(text)), F.lit(0.0)) if bounds else F.lit(True)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its predicted language.  A fifth of the documents is never learned from."""
     docs = read_table(spark, tables_dir, "documents").withColumn(

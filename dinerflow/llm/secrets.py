@@ -6,13 +6,13 @@ a zstandard compressor is primed with common code identifiers and the text aroun
 string, and what the string still adds in bytes is its novelty.  A readable identifier
 compresses away; a key does not, also if it stands there several times.  What directly
 follows a secret, on the next line or after a dot, is measured too, and private keys in
-PEM form are secret as a whole.
+PEM form are measured as a whole.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 import zstandard
@@ -76,6 +76,23 @@ def _continues(gap: str) -> bool:
     return not gap.strip(" \t\r\n.\\\"'+,") and any(c in gap for c in ".\n\\")
 
 
+def _mixed(word: str) -> bool:
+    """Whether a string holds both letters and digits, as random ones do."""
+    return any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
+
+
+def _merged(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """(starts, ends) of the stretches that spans cover, in order and apart from each other."""
+    starts, ends = [], []
+    for a, _, b in sorted(spans):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, float]]:
     """(start, number of the kind, end, novelty) of every secret, in this order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -83,19 +100,24 @@ def find_spans(text: str) -> list[tuple[int, int, int, float]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans = [(a, k, b, novelty(text, a, b)) for a, k, b in found]
     for m in PEM.finditer(text):
-        found.append((m.start(), 3, m.end()))
-        spans.append((*found[-1], novelty(text, *m.span())))
+        a, b = m.span()
+        body = "".join(m.group().replace("\\n", "").split())  # line breaks are no part of the key
+        before = text[max(0, a - 2 * AROUND):a]
+        if _mixed(body) and (new := novelty(before + body + text[b:b + 2 * AROUND], len(before), len(before) + len(body))) >= NOVELTY:
+            found.append((a, 3, b))
+            spans.append((*found[-1], new))
     ends = sorted(b for _, _, b in found)
+    starts, reach = _merged(found)
     last = -BEFORE  # end of the last string reported below
     for m in LONG.finditer(text):
         a, b = m.span()
         word = m.group()
         known = bisect_right(ends, a)
         before = max(last, ends[known - 1]) if known else last
-        if (any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
+        if (_mixed(word)
                 and (SENSITIVE.search(text, max(0, a - BEFORE), a)
                      or 0 <= before and a - before <= BEFORE and _continues(text[before:a]))
-                and not any(x < b and a < y for x, _, y in found)
+                and not ((at := bisect_left(starts, b)) and reach[at - 1] > a)
                 and (new := novelty(text, a, b)) >= NOVELTY):
             spans.append((a, 3, b, new))
             last = b
@@ -116,16 +138,16 @@ def secret_spans(text: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.StringType())
-def redacted(text: pa.Array, spans: pa.Array) -> pa.Array:
+def redacted(text: pa.Array) -> pa.Array:
     """Every text with each secret replaced by a mark; overlapping secrets share one."""
     out = []
-    for t, found in zip(text, spans):
+    for t in text:
         t = t.as_py()
         parts, at = [], 0
-        for s in (found.as_py() or []) if t else []:
-            if s["start"] >= at:
-                parts += [t[at:s["start"]], "[secret]"]
-            at = max(at, s["end"])
+        for a, _, b, _ in find_spans(t or ""):
+            if a >= at:
+                parts += [t[at:a], "[secret]"]
+            at = max(at, b)
         out.append("".join([*parts, t[at:]]) if parts else t)
     return pa.array(out, pa.string())
 
@@ -138,7 +160,7 @@ def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with every secret in column `text` replaced by "[secret]"; null stays null."""
-    return docs.withColumn(text, redacted(F.col(text), secret_spans(F.col(text))))
+    return docs.withColumn(text, redacted(F.col(text)))
 
 
 def _spans_text(spans):

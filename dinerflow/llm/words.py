@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Characters that a task works on at a time.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 250_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, one after the other, on small and odd tables."""
 
 import base64
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +55,16 @@ def test_an_empty_corpus_passes_every_stage(spark, sf0001):
     for name, stage in STAGES:
         docs = durable(spark, stage(spark, docs, sf0001))
         assert docs.count() == 0, name
+
+
+def test_letter_noise_goes_and_clean_texts_stay(spark, sf0001):
+    # The noise is random and made up for this test.
+    draw = random.Random(3)
+    docs = read_table(spark, sf0001, "documents")
+    noise = [(10**6 + i, " ".join("".join(draw.choices("qxzjkvwpbf", k=7)) for _ in range(60))) for i in range(20)]
+    mixed = docs.unionByName(spark.createDataFrame(noise, "doc_id long, text string"), allowMissingColumns=True)
+    kept = {r.doc_id for r in dict(STAGES)["language"](spark, mixed, sf0001).select("doc_id").collect()}
+    clean = {r.doc_id for r in docs.where("lang is not null").select("doc_id").collect()}
+    assert not kept & {i for i, _ in noise} and len(clean - kept) <= 0.01 * len(clean)
+    unlabelled = dict(STAGES)["language"](spark, mixed.withColumn("lang", F.lit(None).cast("string")), sf0001)
+    assert unlabelled.count() == mixed.where(F.col("text").rlike("[A-Za-z]")).count()

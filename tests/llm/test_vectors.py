@@ -67,6 +67,19 @@ def test_neighbours_are_found_in_order_with_ties_to_the_smaller_id(vectors):
     assert hits >= 0.9 * total
 
 
+def test_neighbours_are_found_in_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 50)
+    draw = np.random.default_rng(6)
+    v = draw.normal(size=(4000, 32))
+    rows = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(v)], SCHEMA)
+    got = {(r.query_id, r.id) for r in nearest_vectors(rows, rows.where("vec_id % 10 = 0")).collect()}
+    units = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = units[::10] @ units.T
+    near[np.arange(400), np.arange(0, 4000, 10)] = -2
+    best = {(q * 10, int(i)) for q, row in enumerate(np.argsort(-near, axis=1)[:, :5]) for i in row}
+    assert len(got) == 2000 and len(got & best) >= 0.9 * len(best)
+
+
 def test_many_queries_of_a_list_need_little_memory():
     draw = np.random.default_rng(8)
     rows = lambda n: pa.array(draw.normal(size=(n, 4)).tolist(), pa.list_(pa.float32()))
