@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinerflow.operators import history as H
 from dinerflow.operators.cohorts import weekly_retention
+from dinerflow.operators.sketches import daily_sketches, distinct_by_range
+from dinerflow.plans.tables import new_work_dir
 from dinerflow.schemas import LISTING_NAMES
 from dinerflow.tables import read_table
 
@@ -122,3 +124,18 @@ p AS (SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS age, count
 SELECT cohort_week, age, restaurants, coalesce(listed, 0) AS listed, coalesce(listed, 0) / restaurants AS share
 FROM a LEFT JOIN p USING (cohort_week, age)
 """
+
+
+def store_sketches(listings: DataFrame, path: str) -> None:
+    """Store a sketch of the distinct restaurants of each date and country under `path`; dates
+    that `listings` lacks keep theirs."""
+    (daily_sketches(listings).hint("rebalance", "filedate").write.option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").partitionBy("filedate").parquet(path))
+
+
+def distinct_restaurants_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many distinct restaurants each country listed between any two dates, told from
+    stored daily sketches alone."""
+    path = new_work_dir(spark, "daily-restaurants")
+    store_sketches(_raw(spark, tables_dir), path)
+    return distinct_by_range(spark.read.parquet(path))

@@ -1,4 +1,4 @@
-"""Keeping the published summary true to a new country table, partition by partition."""
+"""Updates that rewrite only the partitions whose rows change."""
 
 from __future__ import annotations
 
@@ -70,3 +70,33 @@ def update_countries(spark: SparkSession, countries: DataFrame, country_table: s
         spark.catalog.refreshTable(summary_table)
     TB.refresh_table(countries, country_table)
     return sorted(touched, key=str)
+
+
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """(filedate, rows, mark): per date the number of rows and two sums of hashes, which are equal
+    for the same rows, repeats included, in any order."""
+    columns = [c for name in rows.columns for c in (F.col(name), F.col(name).isNull())]
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)"))
+    return rows.groupBy("filedate").agg(F.count("*").alias("rows"), F.struct(total(1), total(2)).alias("mark"))
+
+
+def reload_changed_dates(spark: SparkSession, delivered: DataFrame, raw_table: str) -> DataFrame:
+    """Load delivered rows into the raw table, but rewrite only the dates whose rows changed.
+
+    Returns (filedate, action, old_rows, new_rows) for each delivered date: 'new', 'changed', or
+    'same', whose files stay as they are.
+    """
+    columns = spark.table(raw_table).columns
+    rows = delivered.select(*columns)
+    new = TB.durable(spark, fingerprints(rows))
+    dates = [r[0] for r in new.select("filedate").collect()]  # one for each day
+    old = fingerprints(spark.table(raw_table).where(F.col("filedate").isin(dates))).select(
+        "filedate", F.col("rows").alias("old_rows"), F.col("mark").alias("old_mark"))
+    equal = (F.col("rows") == F.col("old_rows")) & (F.col("mark") == F.col("old_mark"))
+    action = F.when(F.col("old_rows").isNull(), "new").when(equal, "same").otherwise("changed")
+    report = TB.durable(spark, new.join(old, "filedate", "left").select(
+        "filedate", action.alias("action"), F.coalesce("old_rows", F.lit(0)).alias("old_rows"), F.col("rows").alias("new_rows")))
+    changed = [r[0] for r in report.where("action != 'same'").select("filedate").collect()]
+    if changed:
+        TB.overwrite_partitions(rows.where(F.col("filedate").isin(changed)), raw_table, ("filedate",))
+    return report

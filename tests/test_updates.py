@@ -61,3 +61,22 @@ def test_renamed_countries_rewrite_only_their_partitions(spark, database):
     assert untouched and untouched <= after and not any("=Old" in f or "=Gone" in f for f, _ in after)
     assert not [p for (p,) in spark.sql(f"SHOW PARTITIONS {summary}").collect() if "=Old" in p or "=Gone" in p]
     assert updates.update_countries(spark, delivered, countries, raw, summary) == [] and files_of(spark, summary) == after
+
+
+def test_an_equal_redelivery_rewrites_no_file_and_a_changed_row_only_its_date(spark, database):
+    raw = f"{database}.raw"
+    pipeline.ensure_raw_table(spark, raw)
+    rows = [(i % 7, None if i % 3 else 1, 20190609 + i % 4) for i in range(60)]
+    TB.overwrite_partitions(listings(spark, rows), raw, ("filedate",))
+    before = files_of(spark, raw)
+    actions = lambda report: {r.filedate: (r.action, r.old_rows, r.new_rows) for r in report.collect()}
+    again = updates.reload_changed_dates(spark, listings(spark, rows[::-1]), raw)
+    assert set(actions(again).values()) == {("same", 15, 15)} and files_of(spark, raw) == before
+    # One row of the first date repeats instead of another: the number of rows stays.
+    changed = [r for r in rows if r[2] == 20190609]
+    changed[0] = changed[1]
+    got = actions(updates.reload_changed_dates(spark, listings(spark, [*changed, *rows[1::4], (1, 1, 20190701)]), raw))
+    assert got == {20190609: ("changed", 15, 15), 20190610: ("same", 15, 15), 20190701: ("new", 0, 1)}
+    old = {f for f in before if "=20190609/" not in f[0]}
+    assert old <= files_of(spark, raw) and not {f for f in before if "=20190609/" in f[0]} & files_of(spark, raw)
+    assert spark.table(raw).count() == 61
