@@ -44,6 +44,14 @@ def malformed_lines(records: DataFrame) -> DataFrame:
     return records.where(F.col("malformed").isNotNull() & parsed).select("file_path", "malformed")
 
 
+def count_feed_lines(records: DataFrame) -> DataFrame:
+    """(file_path, lines, malformed, listings) for every feed file: all its lines, those that could
+    not be read, and the listings of the others."""
+    listings = F.when(F.col("malformed").isNull() & F.col("restaurants").isNotNull(), F.size("restaurants")).otherwise(0)
+    return records.groupBy("file_path").agg(F.count("*").alias("lines"), F.count("malformed").alias("malformed"),
+                                            F.sum(listings).alias("listings"))
+
+
 def explode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of `restaurants` with its 0-based position `pos` and element `e`."""
     return records.select(*keep, F.posexplode("restaurants").alias("pos", "e"))
