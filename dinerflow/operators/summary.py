@@ -49,15 +49,17 @@ def classify(df: DataFrame) -> DataFrame:
     )
 
 
-def summary_rows(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    """The summary rule up to, but not including, the audit stamps and the dedup.
+def summary_rows(raw: DataFrame, countries: DataFrame, also_on: tuple[str, ...] = ()) -> DataFrame:
+    """The summary rule up to, but not including, the audit stamps and the dedup.  Countries join
+    on their code, and on the columns `also_on` that both sides have.
 
     Order matters: the cuisines filter runs before defaulting, and defaulting runs before
     the dedup, so rows that differ only by NULL versus 'NA' merge.
     """
-    dim = countries.select("country_code", F.col("country").alias("p_country_name"))
-    kept = require(raw.select(*LISTING_NAMES, "filedate"), ["cuisines"])
-    joined = enrich(kept, dim, on="country_code", how="inner")
+    keys = ["country_code", *also_on]
+    dim = countries.select(*keys, F.col("country").alias("p_country_name"))
+    kept = require(raw.select(*LISTING_NAMES, "filedate", *also_on), ["cuisines"])
+    joined = enrich(kept, dim, on=keys, how="inner")
     classified = classify(joined)
     out = classified.select(
         *LISTING_NAMES,
@@ -70,21 +72,35 @@ def summary_rows(raw: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def summarize(raw: DataFrame, countries: DataFrame, at: str | datetime | None = None,
-              user: str | None = None) -> DataFrame:
+              user: str | None = None, also_on: tuple[str, ...] = ()) -> DataFrame:
     """Summary rows of `raw` joined with `countries`, in the published table's column order.
 
     The audit stamps are constant within a run, so they are added after the dedup: the
     result is the same and the shuffle carries two columns fewer.
     """
-    distinct = summary_rows(raw, countries).dropDuplicates()
+    distinct = summary_rows(raw, countries, also_on).dropDuplicates()
     stamped = distinct.withColumn("create_datetime", load_time(at)).withColumn("user_id", load_user(user))
     return conform(stamped, SUMMARY_SCHEMA)
 
 
+def summarize_as_of(raw: DataFrame, versions: DataFrame, at: str | datetime | None = None,
+                    user: str | None = None) -> DataFrame:
+    """Summary rows with the country names that were valid on each row's date.
+
+    `versions` (valid_from, country_code, country) holds whole country tables, each valid from a
+    yyyyMMdd date until the next one.  A code that a version lacks matches nothing on its
+    dates, and neither do dates before the first version.
+    """
+    starts = [r[0] for r in versions.select("valid_from").distinct().collect()]  # one for each delivered table
+    begun = F.filter(F.array(*[F.lit(d) for d in starts]).cast("array<int>"), lambda d: d <= F.col("filedate"))
+    return summarize(raw.withColumn("valid_from", F.array_max(begun)), versions, at, user, also_on=("valid_from",))
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select the target's columns by name, in its order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-__all__ = ["classify", "conform", "load_time", "load_user", "require", "summarize", "summary_rows",
+__all__ = ["classify", "conform", "load_time", "load_user", "require", "summarize", "summarize_as_of",
+           "summary_rows",
            "SUMMARY_NAMES"]

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dinerflow.operators.summary import summarize
+from dinerflow.operators.summary import summarize, summarize_as_of
+from dinerflow.plans.feed import PARSED_COUNTRY_FILE_SQL
 from dinerflow.schemas import INDIAN, INDIAN_KEYWORDS, WORLD
+from dinerflow.sources.countryfile import parse_country_lines
 from dinerflow.tables import read_table
 
 # Audit stamps of the reporting jobs.  They are pinned so a rerun reproduces its output
@@ -178,3 +180,17 @@ r AS (SELECT filedate, count(*) AS raw_rows, count(cuisines) AS with_cuisines FR
 SELECT filedate, raw_rows, with_cuisines, coalesce(joined_rows, 0) AS joined_rows, coalesce(summary_rows, 0) AS summary_rows
 FROM r LEFT JOIN j USING (filedate) LEFT JOIN s USING (filedate)
 """
+
+
+def summary_country_as_of(spark: SparkSession, tables_dir: str, renamed_on: int = 20190708) -> DataFrame:
+    """Summary rows that keep the country names of their own date: those of the country table,
+    and from `renamed_on` those of the delivered country file."""
+    old = read_table(spark, tables_dir, "country_dim").withColumn("valid_from", F.lit(0))
+    new = parse_country_lines(read_table(spark, tables_dir, "country_file")).withColumn("valid_from", F.lit(renamed_on))
+    return summarize_as_of(read_table(spark, tables_dir, "raw_listings"), old.unionByName(new), at=REPORT_AT, user=REPORT_USER)
+
+
+SUMMARY_COUNTRY_AS_OF_SQL = f"""
+SELECT * FROM ({LISTING_SUMMARY_SQL}) WHERE p_filedate < 20190708
+UNION ALL SELECT * FROM ({LISTING_SUMMARY_SQL.replace("JOIN country_dim d", f"JOIN {PARSED_COUNTRY_FILE_SQL} d")}) WHERE p_filedate >= 20190708
+"""

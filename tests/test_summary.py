@@ -10,6 +10,7 @@ CASES = [
     (S.cuisine_mix_by_city, S.CUISINE_MIX_BY_CITY_SQL),
     (S.cuisine_keyword_hits, S.CUISINE_KEYWORD_HITS_SQL),
     (S.summary_load_funnel, S.SUMMARY_LOAD_FUNNEL_SQL),
+    (S.summary_country_as_of, S.SUMMARY_COUNTRY_AS_OF_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dinerflow.operators.summary import summarize
+from dinerflow.operators.summary import summarize, summarize_as_of
 from dinerflow.plans import pipeline, updates
 from dinerflow.plans import tables as TB
 from dinerflow.schemas import COUNTRY_SCHEMA, RAW_SCHEMA
@@ -80,3 +80,16 @@ def test_an_equal_redelivery_rewrites_no_file_and_a_changed_row_only_its_date(sp
     old = {f for f in before if "=20190609/" not in f[0]}
     assert old <= files_of(spark, raw) and not {f for f in before if "=20190609/" in f[0]} & files_of(spark, raw)
     assert spark.table(raw).count() == 61
+
+
+def test_every_date_keeps_the_names_of_its_own_country_table(spark):
+    versions = [(20190601, 1, "First"), (20190601, 2, "Left"), (20190610, 1, "Second"), (20190610, 1, "Twin"), (20190620, 1, None)]
+    dates = [20190531, 20190601, 20190609, 20190610, 20190619, 20190620, 20190701]
+    raw = listings(spark, [(i, code, d) for i, d in enumerate(dates) for code in (1, 2)])
+    got = summarize_as_of(raw, spark.createDataFrame(versions, "valid_from int, country_code int, country string"), user="a")
+    names = {}
+    for r in got.collect():
+        names.setdefault((r.p_filedate, r.country_code), set()).add(r.p_country_name)
+    first, second = {"First"}, {"Second", "Twin"}
+    assert names == {(20190601, 1): first, (20190609, 1): first, (20190601, 2): {"Left"}, (20190609, 2): {"Left"},
+                     (20190610, 1): second, (20190619, 1): second, (20190620, 1): {"NA"}, (20190701, 1): {"NA"}}
