@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinerflow.operators import history as H
 from dinerflow.operators.cohorts import weekly_retention
+from dinerflow.operators.gaps import delivery_gaps
 from dinerflow.operators.sketches import daily_sketches, distinct_by_range
 from dinerflow.plans.tables import new_work_dir
 from dinerflow.schemas import LISTING_NAMES
@@ -139,3 +140,22 @@ def distinct_restaurants_by_range(spark: SparkSession, tables_dir: str) -> DataF
     path = new_work_dir(spark, "daily-restaurants")
     store_sketches(_raw(spark, tables_dir), path)
     return distinct_by_range(spark.read.parquet(path))
+
+
+def delivery_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a country has less than half of its usual restaurants."""
+    return delivery_gaps(_raw(spark, tables_dir))
+
+
+DELIVERY_GAP_ALERTS_SQL = """
+WITH r AS (SELECT country_code, restaurant_id, strptime(filedate::VARCHAR, '%Y%m%d')::DATE AS day FROM raw_listings),
+g AS (SELECT country_code, day::DATE AS day FROM (SELECT DISTINCT country_code FROM r),
+      (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM r)),
+c AS (SELECT g.country_code, g.day, count(DISTINCT restaurant_id) AS restaurants
+      FROM g LEFT JOIN r ON r.day = g.day AND r.country_code IS NOT DISTINCT FROM g.country_code GROUP BY ALL),
+u AS (SELECT *, median(restaurants) OVER w AS usual, count(*) OVER w AS days FROM c
+      WINDOW w AS (PARTITION BY country_code ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT strftime(day, '%Y%m%d')::INT AS filedate, country_code, restaurants, usual::BIGINT AS usual,
+       2 * restaurants < usual AS alert
+FROM u WHERE days = 7
+"""

@@ -35,6 +35,11 @@ def _map_text(df: DataFrame, pattern: str, replacement: str, other: tuple[str, .
     return df.withColumns({c: F.regexp_replace(c, pattern, replacement) for c in text})
 
 
+def unescaped(df: DataFrame, other: tuple[str, ...] = ()) -> DataFrame:
+    """Text as it was before `write_csv`, in all columns except `other`."""
+    return _map_text(df, r"^\\\\", r"\\", other)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("filedate",), mode: str = "error") -> None:
     """Comma CSV with a header, one folder per partition value; by default fails if `path`
     exists, so a rerun never mixes two extracts of the same day."""
@@ -52,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHE
         "recursiveFileLookup", "true")
     df = reader.options(**options).csv(path).withColumn("file_path", F.col("_metadata.file_path")).withColumn(
         "file_name", F.col("_metadata.file_name"))
-    return _map_text(df, r"^\\\\", r"\\", ("file_path", "file_name"))
+    return unescaped(df, ("file_path", "file_name"))
 
 
 def extract_filedate(file_path: str = "file_path", file_name: str = "file_name"):
