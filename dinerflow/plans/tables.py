@@ -141,6 +141,23 @@ def partitions_of(spark: SparkSession, table: str, col: str, values: list) -> li
     return specs
 
 
+def partition_names(spark: SparkSession, table: str, partitions: list[tuple], columns: list[str]) -> list[str]:
+    """The folder names, such as `date=1/country=A%3AB`, of partitions given by their values."""
+    wanted = {tuple("__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values) for values in partitions}
+    value = lambda part: _unescape_partition_value(part.split("=", 1)[1])
+    names = [name for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return [name for name in names if tuple(value(part) for part in name.split("/")) in wanted]
+
+
+def move_partitions(spark: SparkSession, table: str, names: list[str], root: str) -> None:
+    """Let the catalog read partitions from their folders under `root`; no file is moved."""
+    for name in names:
+        parts = (part.split("=", 1) for part in name.split("/"))
+        values = ", ".join(f"`{k}` = {_sql_literal(_unescape_partition_value(v))}" for k, v in parts)
+        spark.sql(f"ALTER TABLE {table} PARTITION ({values}) SET LOCATION {_sql_literal(f'{root}/{name}')}")
+    spark.catalog.refreshTable(table)
+
+
 def clear_partitions(spark: SparkSession, table: str, specs: list[dict[str, str]]) -> None:
     """Empty partitions and remove them from the catalog.  Dropping alone would leave an
     external table's files behind."""
