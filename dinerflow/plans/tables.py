@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from dinerflow.operators.summary import conform
 from dinerflow.schemas import SUMMARY_PARTITIONS, SUMMARY_SCHEMA
 
+CATALOG_CALLS = 8  # that wait for the catalog at the same time
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data: the session's checkpoint folder.
@@ -151,10 +154,13 @@ def partition_names(spark: SparkSession, table: str, partitions: list[tuple], co
 
 def move_partitions(spark: SparkSession, table: str, names: list[str], root: str) -> None:
     """Let the catalog read partitions from their folders under `root`; no file is moved."""
-    for name in names:
+    def move(name: str) -> None:
         parts = (part.split("=", 1) for part in name.split("/"))
         values = ", ".join(f"`{k}` = {_sql_literal(_unescape_partition_value(v))}" for k, v in parts)
         spark.sql(f"ALTER TABLE {table} PARTITION ({values}) SET LOCATION {_sql_literal(f'{root}/{name}')}")
+
+    with ThreadPool(CATALOG_CALLS) as pool:
+        pool.map(move, names)
     spark.catalog.refreshTable(table)
 
 

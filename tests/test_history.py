@@ -15,6 +15,7 @@ CASES = [
     (Hs.rating_change_events, Hs.RATING_CHANGE_EVENTS_SQL),
     (Hs.votes_growth_by_restaurant, Hs.VOTES_GROWTH_BY_RESTAURANT_SQL),
     (Hs.restaurant_scd2_history, Hs.RESTAURANT_SCD2_HISTORY_SQL),
+    (Hs.delivery_gap_alerts, Hs.DELIVERY_GAP_ALERTS_SQL),
 ]
 
 
