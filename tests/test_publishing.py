@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from dinerflow.plans import pipeline as PL
 from dinerflow.plans import tables as TB
-from dinerflow.schemas import JOB_STEPS, SUMMARY_SCHEMA
+from dinerflow.plans.spaced import ensure_spaced_table, stage_spaced_summary
+from dinerflow.schemas import JOB_STEPS, RAW_SCHEMA, SUMMARY_SCHEMA
+from dinerflow.sources.files import write_csv
 
 
 def _rows(spark, rows):
@@ -95,3 +97,24 @@ def test_a_day_resumes_at_the_step_that_failed(spark):
     log = [(r.job_step, r.job_status) for r in spark.table(run.run_log_table).collect()]
     assert sorted(log) == sorted([(JOB_STEPS[0], "SUCCESS"), (JOB_STEPS[1], "FAILED"), (JOB_STEPS[1], "SUCCESS"),
                                   (JOB_STEPS[2], "SUCCESS")])
+
+
+def test_texts_survive_a_table_with_spaces_in_its_column_names(spark):
+    w = TB.new_work_dir(spark, "test-spaced")
+    db = TB.create_database(spark, f"spaced_{w.rsplit('-', 1)[1]}", f"{w}/db")
+    # Made-up texts that a CSV file could confuse with NULL, or break.
+    texts = [None, "", "NA", "\\N", "\\\\N", ' "a", b\\', "two\nlines ", "é,日本"]
+    small = spark.createDataFrame([(i, t, 1, "Goan", 20190609 + i % 2) for i, t in enumerate(texts)],
+                                  "restaurant_id long, restaurant_name string, country_code int, cuisines string, filedate int")
+    raw = small.select(*[F.col(f.name) if f.name in small.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in RAW_SCHEMA.fields])
+    countries = spark.createDataFrame([(1, "")], "country_code int, country string")
+    write_csv(raw, f"{w}/raw")
+    for _ in range(2):
+        ensure_spaced_table(spark, f"{db}.raw", f"{w}/raw")
+        assert "average cost for two" in spark.table(f"{db}.raw").columns and spark.table(f"{db}.raw").count() == len(texts)
+        spark.sql(f"DROP TABLE {db}.raw")  # the files stay, so declaring it again finds every date
+    ensure_spaced_table(spark, f"{db}.raw", f"{w}/raw")
+    stage_spaced_summary(spark, f"{db}.raw", countries, f"{db}.stage", at="2019-08-08 00:00:00", user="a")
+    got = {r.restaurantid: (r.restaurantname, r.p_filedate, r.p_country_name) for r in spark.table(f"{db}.stage").collect()}
+    assert got == {i: ("NA" if t is None else t, 20190609 + i % 2, None) for i, t in enumerate(texts)}
