@@ -44,6 +44,12 @@ def malformed_lines(records: DataFrame) -> DataFrame:
     return records.where(F.col("malformed").isNotNull() & parsed).select("file_path", "malformed")
 
 
+def refuse_malformed(records: DataFrame) -> DataFrame:
+    """The records; reading them fails at the first line that is no whole record, and names its file."""
+    said = F.concat(F.lit("a feed line can't be read in "), F.col("file_path"))
+    return records.where(F.when(F.col("malformed").isNotNull(), F.raise_error(said).cast("boolean")).otherwise(True))
+
+
 def count_feed_lines(records: DataFrame) -> DataFrame:
     """(file_path, lines, malformed, listings) for every feed file: all its lines, those that could
     not be read, and the listings of the others."""

@@ -40,9 +40,18 @@ def unescaped(df: DataFrame, other: tuple[str, ...] = ()) -> DataFrame:
     return _map_text(df, r"^\\\\", r"\\", other)
 
 
+def _is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder without any entry, as a failed write leaves it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(at) and fs.getFileStatus(at).isDirectory() and not len(fs.listStatus(at))
+
+
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("filedate",), mode: str = "error") -> None:
     """Comma CSV with a header, one folder per partition value; by default fails if `path`
-    exists, so a rerun never mixes two extracts of the same day."""
+    holds anything, so a rerun never mixes two extracts of the same day."""
+    if mode == "error" and _is_empty_folder(df.sparkSession, path):
+        mode = "append"
     escaped = _map_text(df, r"^\\", r"\\\\", partition_by)
     escaped.write.options(**CSV_OPTIONS).partitionBy(*partition_by).mode(mode).csv(path)
 

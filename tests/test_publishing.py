@@ -86,6 +86,16 @@ def test_a_day_runs_on_an_empty_catalog_and_keeps_malformed_lines(spark):
     assert [r.malformed for r in spark.read.json(run.malformed_path).collect()] == [RECORD[:60]]
 
 
+def test_a_malformed_line_stops_the_extract_and_leaves_none_behind(spark):
+    run = _day(spark, [RECORD, RECORD[:60]])
+    with pytest.raises(Exception, match="can't be read in .*file1.json"):
+        PL.extract(spark, run.feed_path, run.extract_path)
+    good = _day(spark, [RECORD])
+    assert [r.restaurant_id for r in PL.extract(spark, good.feed_path, run.extract_path).collect()] == [7]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        PL.extract(spark, good.feed_path, run.extract_path)
+
+
 def test_a_day_resumes_at_the_step_that_failed(spark):
     run = _day(spark, [RECORD])
     country_file, run.country_file_path = run.country_file_path, run.country_file_path + "-late"
