@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinerflow.operators.joins import fits_broadcast
 from dinerflow.plans.tables import durable
 from dinerflow.tables import read_table
 
@@ -56,28 +57,39 @@ def shard_directory(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def shard_rows(rows: DataFrame, key: str, n_bytes: str, limit: int = LIMIT) -> DataFrame:
-    """Per row: (key, n_bytes, shard, shard_bytes), where `shard` is a prefix of the key's
-    hash in bits.
+    """The rows, whole, with the `shard` that each belongs to, a prefix of its key's hash in
+    bits, and that shard's size, `shard_bytes`.
 
     Rows of one key lie together as long as the key fits a shard; the rows of a larger key
     are parted by a hash of their number.  Only a single row above the limit is a shard that
-    exceeds it.  Null keys are a key of their own, null sizes count 0.
+    exceeds it.  Null keys are a key of their own, null sizes count 0.  Columns of `rows`
+    that are named shard or shard_bytes are replaced.
     """
     spark = rows.sparkSession
     bits = lambda h: F.lpad(F.bin(h), KEY_BITS, "0")
+    kept = [c for c in rows.columns if c.lower() not in ("shard", "shard_bytes")]
     # The row numbers hold from here on, because the rows are written down.
-    own = durable(spark, rows.select(F.col(key).alias("key"), F.coalesce(F.col(n_bytes).cast("long"), F.lit(0)).alias("n_bytes"),
+    own = durable(spark, rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("whole"), F.col(key).alias("key"),
+                                     F.coalesce(F.col(n_bytes).cast("long"), F.lit(0)).alias("n_bytes"),
                                      F.monotonically_increasing_id().alias("row")))
-    coded = own.withColumn("code", F.concat(bits(F.xxhash64("key")), bits(F.xxhash64("row"))))
-    directory = shard_directory(coded, limit)
+    code = F.concat(bits(F.xxhash64("key")), bits(F.xxhash64("row")))
+    directory = shard_directory(own.select(code.alias("code"), "n_bytes"), limit)
     depths = [r[0] for r in directory.select(F.length("prefix")).distinct().collect()]  # 128 at most
-    # Each code has one prefix in the directory: of the possible ones, the join finds it.
-    tried = coded.withColumn("bits", F.explode(F.array(*[F.lit(d) for d in sorted(depths)])))
-    return tried.withColumn("prefix", F.expr("substring(code, 1, bits)")).join(directory, "prefix").select(
-        F.col("key").alias(key), "n_bytes", F.col("prefix").alias("shard"), F.col("bytes").alias("shard_bytes"))
+    # Each code has one prefix in the directory: of the possible ones, the join finds it.  A
+    # directory that fits is broadcast, so that whole rows stay where they are.
+    tried = lambda coded: coded.withColumn("bits", F.explode(F.array(*[F.lit(d) for d in sorted(depths)]))).withColumn(
+        "prefix", F.expr("substring(code, 1, bits)"))
+    coded = own.withColumn("code", code)
+    if fits_broadcast(directory):
+        placed = tried(coded).join(F.broadcast(directory), "prefix")
+    else:
+        found = tried(coded.select("row", "code")).join(directory, "prefix").select("row", "prefix", "bytes")
+        placed = own.join(found, "row")
+    return placed.select("whole.*", F.col("prefix").alias("shard"), F.col("bytes").alias("shard_bytes"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, by the bytes of its text."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text").cast("long"), F.lit(0)).alias("n_bytes"))
     return shard_rows(docs, "doc_id", "n_bytes")
