@@ -33,8 +33,9 @@ WINDOW = 64  # next rows of an order whose signatures are compared with a row's
 NEIGHBOURS = 8  # of these, the rows that agree most and become candidates
 SPARE = 3  # hash values of DEPTH by which candidates may agree less than expected of similar sets
 LIKELIEST = 4  # candidates of a document that are confirmed before the others
-COUNTED = 20_000  # documents in which shingles are counted to tell the common ones, about
-COMMON = 200_000  # shingles that are known as common, at most; the others count as equally rare
+COUNTED = 20_000  # documents in which shingles are first counted to tell the common ones, about
+COMMON = 200_000  # shingles that a count adds to the common ones, at most; the others count as equally rare
+HOLDERS = 100  # groups that may share a shingle before it is counted among the common ones
 
 
 def shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -269,29 +270,48 @@ def linked_groups(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
 
 
+def _most_common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the largest `counts` (shingle, count), COMMON at most, ascending, and their counts."""
+    table = counts.select("shingle", "count").orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow().sort_by("shingle")
+    return table["shingle"].to_numpy(), table["count"].to_numpy()
+
+
 def links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of similar `sets` (node, shingles) that lie in different `groups` (id,
     component) and so can still change a component.
 
     Only the rarest shingles of a set are joined, and of these only such as occur in several
     groups: neither a passage that many documents share nor a large group of near copies is
-    expanded into its pairs.  The sets may be ordered by any counts of their shingles, so
-    counts in a part of the documents are enough.
+    expanded into its pairs.  Any order of the shingles finds all pairs; a good one puts the
+    common ones last.  It starts with counts in a part of the documents.  Then the chosen
+    shingles are counted in all of them, and as long as some turn out to be common, the
+    choice is made again.
     """
     spark = sets.sparkSession
     n = sets.count()
     if not n:
         return spark.createDataFrame([], "a long, b long")
-    part = sets.where(F.pmod(F.xxhash64("node"), F.lit(-(-n // COUNTED))) == 0)
+    parts = -(-n // COUNTED)
+    part = sets.where(F.pmod(F.xxhash64("node"), F.lit(parts)) == 0)
     counted = part.select(F.explode(_values("shingles")).alias("shingle")).groupBy("shingle").count().where("count > 1")
-    table = counted.orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow().sort_by("shingle")
-    common = spark.sparkContext.broadcast((table["shingle"].to_numpy(), table["count"].to_numpy()))
-    rare = durable(spark, sets.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), (F.octet_length("shingles") / 8).cast("int").alias("size"),
-        F.explode(_rarest(percent, common)("shingles")).alias("s")).select("node", "component", "size", "s.*"))
-    several = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("shingle")
-    rare = durable(spark, rare.join(several, "shingle"))
+    common = _most_common(counted.withColumn("count", F.col("count") * parts))
+    grouped = sets.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), "shingles")
+    while True:
+        rare = durable(spark, grouped.select(
+            "node", "component", (F.octet_length("shingles") / 8).cast("int").alias("size"),
+            F.explode(_rarest(percent, spark.sparkContext.broadcast(common))("shingles")).alias("s")).select(
+            "node", "component", "size", "s.*"))
+        held = durable(spark, rare.groupBy("shingle", "component").count().groupBy("shingle").agg(
+            F.count("*").alias("groups"), F.sum("count").alias("count")).where("groups > 1"))
+        shingle, count = _most_common(held.where(F.col("groups") > HOLDERS))
+        new = ~np.isin(shingle, common[0])
+        if not new.any():
+            break
+        shingle, count = (np.concatenate(x) for x in zip(common, (shingle[new], count[new])))
+        order = np.argsort(shingle)
+        common = shingle[order], count[order]
+    rare = durable(spark, rare.join(held.select("shingle"), "shingle"))
     side = lambda end: rare.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("node", "component", "left", "size")])
     # Sets whose first common shingle is this one share no more than the smaller rest.
     shared = F.least("left_a", "left_b")
