@@ -14,7 +14,7 @@ from dinerflow.llm.minhash import near_duplicates
 from dinerflow.llm.packing import pack_tokens
 from dinerflow.llm.quality import quality_sample
 from dinerflow.llm.secrets import redact_secrets
-from dinerflow.plans.tables import new_work_dir
+from dinerflow.plans.tables import durable, new_work_dir
 from dinerflow.tables import read_table
 
 
@@ -35,8 +35,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model, lang="__lang", score="__score")
-    known = (F.col("__lang") != "und") & resembles(docs, model, "__score")
+    found = durable(spark, identify_language(docs, model, lang="__lang", score="__score"))
+    known = (F.col("__lang") != "und") & resembles(found, "__lang", "__score")
     return found.where(known).withColumn("lang", F.col("__lang")).select(docs.columns)
 
 

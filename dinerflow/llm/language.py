@@ -24,7 +24,6 @@ from dinerflow.tables import read_table
 DIMENSIONS = 1024
 LETTERS = 64  # 0 stands between words, a to z have their own vectors, other letters share the rest
 GRAMS = 4096  # trigrams whose vectors are held at a time
-SAMPLE = 10_000  # documents of a language that its prototype is learned from, at most (by expectation)
 
 
 @cache
@@ -106,18 +105,12 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
 
 
-def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", per_language: int = SAMPLE) -> LanguageModel:
-    """Learn a prototype for every value of `lang` from texts that have one.
-
-    About `per_language` documents of each language are used, chosen by a hash of their
-    text; a language with fewer is learned from all of them.
-    """
+def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModel:
+    """Learn a prototype for every value of `lang` from all texts that have one."""
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count()
-    share = F.xxhash64("text").bitwiseAND(F.lit(2**30 - 1)) / F.lit(2.0**30)
-    sample = rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language).select("lang", "text")
+    tasks = max(16, rows.sparkSession.sparkContext.defaultParallelism)  # a large file may be read by one task
     sums: dict[str, np.ndarray] = {}
-    for row in sample.repartition(16).mapInArrow(_bundles, "lang string, bundle array<double>").collect():
+    for row in rows.repartition(tasks).mapInArrow(_bundles, "lang string, bundle array<double>").collect():
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.array(row["bundle"])
     languages = sorted(k for k, v in sums.items() if np.linalg.norm(v) > 0)
     if not languages:
@@ -155,19 +148,15 @@ def _size_class(text: str) -> Column:
     return F.floor(F.log2(F.length(text) + 1)).cast("int")
 
 
-def resembles(docs: DataFrame, model: LanguageModel, score: str, lang: str = "lang", text: str = "text",
-              sample: int = SAMPLE) -> Column:
-    """Whether a `score` is one that texts of a known language reach.
+def resembles(found: DataFrame, told: str, score: str, lang: str = "lang", text: str = "text") -> Column:
+    """Whether the `score` of a text in `found` is one that texts of a known language reach.
 
     The bound is half of what 999 in 1000 labelled texts of similar length reach when their
-    language is told rightly, as short texts score lower.  It is learned from about `sample`
-    of the labelled documents; lengths that none of them has are not bounded.
+    language is told rightly (`told` equals `lang`), as short texts score lower.  It is learned
+    from all labelled documents; lengths that none of them has are not bounded.
     """
-    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    share = F.xxhash64("text", F.lit(1)).bitwiseAND(F.lit(2**30 - 1)) / F.lit(2.0**30)
-    scored = identify_language(rows.where(share * F.lit(rows.count()) < sample), model)
-    lowest = scored.where("lang = lang_pred").groupBy(_size_class("text").alias("size")).agg(
-        F.percentile_approx("lang_score", F.lit(0.001), F.lit(10_000)).alias("score")).collect()  # a row for each class
+    lowest = found.where(F.col(lang) == F.col(told)).groupBy(_size_class(text).alias("size")).agg(
+        F.percentile_approx(score, F.lit(0.001), F.lit(10_000)).alias("score")).where("size is not null").collect()  # a row for each class
     bounds = [F.lit(v) for r in lowest for v in (r["size"], r["score"] / 2)]
     return F.col(score) >= F.coalesce(F.try_element_at(F.create_map(*bounds), _size_class(text)), F.lit(0.0)) if bounds else F.lit(True)
 
