@@ -6,14 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dinerflow.operators.joins import enrich
+from dinerflow.operators.shuffles import placed_tasks, with_joined_texts, with_tasks
 from dinerflow.plans import tables as TB
 from dinerflow.schemas import SUMMARY_PARTITIONS
 
 MOST_BYTES = 128 << 20  # of a file
-MOST_PARTITIONS = 50  # that one task writes
 COPIES = "compacted"
 
 
@@ -27,22 +25,6 @@ def partition_files(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         F.bool_or(F.col("path").contains(f"/dinerflow/{COPIES}-")).alias("moved"))
 
 
-def _tasks(partitions: list[tuple[tuple, int]], most: int) -> tuple[list[tuple], int]:
-    """((*values, first task, number of tasks), ...) and the number of all tasks.  A large partition
-    has tasks of its own, one for each file; small ones share a task up to `most` bytes."""
-    placed, task, held, n = [], 0, 0, 0
-    for values, size in partitions:
-        files = max(1, -(-size // most))
-        if n and (files > 1 or held + size > most or n == MOST_PARTITIONS):
-            task, held, n = task + 1, 0, 0
-        placed.append((*values, task, files))
-        if files > 1:
-            task += files
-        else:
-            held, n = held + size, n + 1
-    return placed, task + (n > 0)
-
-
 def compact_partitions(spark: SparkSession, table: str, partition_by: Sequence[str] = tuple(SUMMARY_PARTITIONS),
                        most: int = MOST_BYTES) -> DataFrame:
     """Rewrite each partition that has several small files into one, or into files of about `most`
@@ -55,25 +37,18 @@ def compact_partitions(spark: SparkSession, table: str, partition_by: Sequence[s
     """
     keys = list(partition_by)
     rows = spark.table(table)
-    types = [rows.schema[k] for k in keys]
     before = TB.durable(spark, partition_files(rows, keys))
     small = (F.col("files") > 1) & ((F.col("bytes") <= most) | (F.col("bytes") / F.col("files") < most / 2))
     # One row for each partition, as the catalog itself holds them.
     found = [(tuple(r[k] for k in keys), r.bytes) for r in before.where(small | F.col("moved")).orderBy(*keys).collect()]
     if found:
-        placed, n_tasks = _tasks(found, most)
-        plan = spark.createDataFrame(placed, T.StructType([
-            *[T.StructField(f"__{t.name}", t.dataType) for t in types], T.StructField("__task", T.IntegerType()),
-            T.StructField("__files", T.IntegerType())]))
+        placed, n_tasks = placed_tasks(found, most)
         location = TB.table_location(spark, table)
         fmt = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first()["data_type"]
         copy = TB.new_work_dir(spark, COPIES)
 
         def laid_out(source: DataFrame) -> DataFrame:
-            same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-            piece = F.pmod(F.xxhash64(*[c for c in source.columns if c not in keys]), F.col("__files")).cast("int")
-            spread = enrich(source, plan, same).repartitionById(n_tasks, F.col("__task") + piece)
-            return spread.select(*source.columns)
+            return with_joined_texts(source, lambda r: with_tasks(r, keys, placed).repartitionById(n_tasks, "__task"), keys)
 
         first = F.col(keys[0])
         wanted = {values[0] for values, _ in found}

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from dinerflow.functions.classify import expected_rating_text, rating_colour
 from dinerflow.functions.text import nonneg_int_or_null, normalize_text, to_number_or_null
 from dinerflow.operators.joins import enrich, fits_broadcast
+from dinerflow.operators.shuffles import distinct_rows
 from dinerflow.schemas import LISTING_COLUMNS, NA, RAW_NAMES
 from dinerflow.tables import read_table
 
@@ -104,7 +105,7 @@ FROM c ORDER BY rows DESC, restaurant_id LIMIT 10
 
 def country_rating_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, max and min numeric rating of distinct rated rows per (date, country name)."""
-    raw = _raw(spark, tables_dir).select(*RAW_NAMES).dropDuplicates()
+    raw = distinct_rows(_raw(spark, tables_dir).select(*RAW_NAMES))
     rated = raw.withColumn("r", to_number_or_null("aggregate_rating")).where(
         F.col("r").isNotNull() & (F.col("r") != 0)).select("filedate", "country_code", "r")
     dim = _countries(spark, tables_dir).select("country_code", F.coalesce("country", F.lit(NA)).alias("country"))
@@ -150,7 +151,7 @@ SELECT country_code, price_range, count(*) AS restaurants FROM c GROUP BY ALL
 
 def delivery_share_by_city_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of distinct listing rows offering online delivery and table booking."""
-    raw = _raw(spark, tables_dir).select(*RAW_NAMES).dropDuplicates()
+    raw = distinct_rows(_raw(spark, tables_dir).select(*RAW_NAMES))
     n = F.count(F.lit(1))
     return raw.groupBy("filedate", "country_code", "city").agg(
         n.alias("rows"),
@@ -172,7 +173,7 @@ def locality_cost_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     The median is exact (the lower median); its aggregate keeps a value-to-count map per
     group, which stays small because costs take few distinct values.
     """
-    raw = _raw(spark, tables_dir).select(*RAW_NAMES).dropDuplicates()
+    raw = distinct_rows(_raw(spark, tables_dir).select(*RAW_NAMES))
     c = F.col("average_cost_for_two")
     costed = raw.where(c.isNotNull() & (c != 0))
     return costed.groupBy("country_code", "city", "currency").agg(

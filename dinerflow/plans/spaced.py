@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from dinerflow.operators.summary import summarize
 from dinerflow.operators.transforms import normalize_names
 from dinerflow.plans import tables as TB
-from dinerflow.schemas import LISTING_COLUMNS, LISTING_NAMES
+from dinerflow.schemas import LISTING_COLUMNS, LISTING_NAMES, SUMMARY_PARTITIONS
 from dinerflow.sources.files import CSV_OPTIONS, unescaped
 
 
@@ -34,6 +34,6 @@ def stage_spaced_summary(spark: SparkSession, raw_table: str, countries: DataFra
     """Replace the staging table with the summary of `raw_table`.  Its listing columns are named as
     in that table, without the spaces."""
     raw = normalize_names(unescaped(spark.table(raw_table)), "_")
-    rows = summarize(raw, countries, at=at, user=user)
+    rows = summarize(raw, countries, at=at, user=user, partition_by=tuple(SUMMARY_PARTITIONS))
     named = rows.select(*[F.col(c).alias(_spaced(c) if c in LISTING_NAMES else c) for c in rows.columns])
-    TB.write_stage(normalize_names(named), stage)
+    TB.write_stage(normalize_names(named), stage, laid_out=True)
