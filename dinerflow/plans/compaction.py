@@ -47,17 +47,16 @@ def compact_partitions(spark: SparkSession, table: str, partition_by: Sequence[s
         fmt = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first()["data_type"]
         copy = TB.new_work_dir(spark, COPIES)
 
-        def laid_out(source: DataFrame) -> DataFrame:
-            return with_joined_texts(source, lambda r: with_tasks(r, keys, placed).repartitionById(n_tasks, "__task"), keys)
-
         first = F.col(keys[0])
         wanted = {values[0] for values, _ in found}
         near = rows.where(first.isin([v for v in wanted if v is not None]) | (first.isNull() if None in wanted else F.lit(False)))
-        laid_out(near).write.format(fmt).partitionBy(*keys).save(copy)
+        # The copy needn't have fewer files, so its rows stay in the tasks that read them.
+        with_tasks(near, keys, placed).drop("__task").write.format(fmt).partitionBy(*keys).save(copy)
         names = TB.partition_names(spark, table, [values for values, _ in found], keys)
         TB.move_partitions(spark, table, names, copy)
         copied = spark.read.format(fmt).schema(rows.schema).load(copy)
-        (laid_out(copied).write.format(fmt).option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        merged = with_joined_texts(copied, lambda r: with_tasks(r, keys, placed).repartitionById(n_tasks, "__task"), keys)
+        (merged.write.format(fmt).option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy(*keys).save(location))
         TB.move_partitions(spark, table, names, location)
     after = partition_files(spark.table(table), keys)

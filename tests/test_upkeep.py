@@ -87,6 +87,15 @@ def test_small_files_are_merged_once(spark, database):
     assert files_of(spark, table) == after
 
 
+def test_merging_shuffles_rows_once(spark, database, monkeypatch):
+    table, shuffles, join = f"{database}.summary", [], compaction.with_joined_texts
+    publish_in_parts(spark, table)
+    rows = held(spark, table)
+    monkeypatch.setattr(compaction, "with_joined_texts", lambda *a: shuffles.append(a) or join(*a))
+    compaction.compact_partitions(spark, table)
+    assert len(shuffles) == 1 and held(spark, table) == rows
+
+
 @pytest.mark.parametrize("stops_at", [1, 2])
 def test_a_stopped_merge_loses_nothing(spark, database, monkeypatch, stops_at):
     table, calls, move = f"{database}.summary", [], TB.move_partitions
