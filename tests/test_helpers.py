@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from dinerflow.operators.transforms import first_rows, normalize_names, pluck, row_counts
 from dinerflow.plans.tables import new_work_dir
+from dinerflow.sources import files
 from dinerflow.sources.files import read_csv, read_delimited, read_text_lines, write_csv
 
 
@@ -47,3 +48,24 @@ def test_csv_keeps_text_that_looks_like_null(spark):
     write_csv(spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], schema), w, ("day",))
     got = read_csv(spark, w, T.StructType([T.StructField("n", T.IntegerType()), T.StructField("text", T.StringType())]))
     assert {r.n: r.text for r in got.collect()} == dict(enumerate(texts))
+
+
+def test_extracts_are_written_without_sorting_them(spark, monkeypatch):
+    w = new_work_dir(spark, "unsorted")
+    rows = [(i, f"text {i}", i % 7) for i in range(100)]
+    df = spark.createDataFrame(rows, "n int, text string, day int").coalesce(1)
+    before = spark.conf.get(files.WRITERS)
+    monkeypatch.setattr(files, "OPEN_FILES", 3)  # fewer than days: the others are sorted
+    write_csv(df, f"{w}/few", ("day",))
+    got = spark.read.options(**files.CSV_OPTIONS).schema("n int, text string, day int").csv(f"{w}/few")
+    assert sorted(map(tuple, got.collect())) == rows
+    with pytest.raises(Exception):
+        write_csv(df, f"{w}/few", ("day",))
+    assert spark.conf.get(files.WRITERS) == before
+    spark.sql(f"CREATE TABLE unsorted (n int, text string, day int) USING csv PARTITIONED BY (day) LOCATION '{w}/table'")
+    df.createOrReplaceTempView("unsorted_rows")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO unsorted SELECT * FROM unsorted_rows").first()[0]
+    assert "Sort [" in plan()
+    with files.unsorted_writes(spark):
+        assert "Sort [" not in plan()
+    spark.sql("DROP TABLE unsorted")
